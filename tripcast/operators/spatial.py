@@ -129,18 +129,27 @@ def sample_points(points: DataFrame, n: int = 500_000, seed: int = 42) -> DataFr
 def nearest_zone(lat: Column, lon: Column, centroids: list[tuple[int, float, float]]) -> Column:
     """Cluster id of the nearest centroid by squared degrees, ties to the lowest id.
 
-    ``least`` over (distance, id) structs compiles into the row's generated
-    code; a null coordinate gives a null cluster.
+    One ``aggregate`` over a constant array of the k centroids (in id order)
+    keeps the running best; a strict ``<`` keeps the lowest id on ties. The
+    plan stays one small expression whatever k is, and runs in the JVM. A null
+    coordinate gives a null cluster.
     """
     if not centroids:
         return F.lit(None).cast("int")
-    terms = []
-    for cid, clat, clon in centroids:
-        dy = lat - F.lit(float(clat))
-        dx = lon - F.lit(float(clon))
-        terms.append(F.struct((dy * dy + dx * dx).alias("d"), F.lit(int(cid)).alias("c")))
-    best = terms[0] if len(terms) == 1 else F.least(*terms)
-    return F.when(lat.isNotNull() & lon.isNotNull(), best.getField("c"))
+    table = F.array(*[
+        F.struct(F.lit(int(cid)).alias("c"), F.lit(float(clat)).alias("lat"), F.lit(float(clon)).alias("lon"))
+        for cid, clat, clon in sorted(centroids)
+    ])
+    start = F.struct(F.lit(float("inf")).alias("d"), F.lit(-1).alias("c"))
+
+    def step(best: Column, z: Column) -> Column:
+        dy = lat - z["lat"]
+        dx = lon - z["lon"]
+        d = dy * dy + dx * dx
+        return F.when(d < best["d"], F.struct(d.alias("d"), z["c"].alias("c"))).otherwise(best)
+
+    nearest = F.aggregate(table, start, step)
+    return F.when(lat.isNotNull() & lon.isNotNull(), nearest["c"])
 
 
 def assign_zones(df: DataFrame, centroids: list[tuple[int, float, float]]) -> DataFrame:
@@ -161,18 +170,22 @@ def centroid_list(centroids: DataFrame) -> list[tuple[int, float, float]]:
             for r in centroids.select("cluster", "lat", "lon").orderBy("cluster").collect()]
 
 
-def fit_zones(sample: DataFrame, k: int = 100, seed: int = 42, max_iter: int = 300,
-              tol: float = 1e-7) -> DataFrame:
+def fit_zones(sample: DataFrame, k: int = 100, seed: int = 42, max_iter: int = 60,
+              tol: float = 1e-4, init_steps: int = 10) -> DataFrame:
     """k-means zones on raw degrees, numbered by ascending (lat, lon).
 
     Spark ML's full-batch k-means runs distributed over the sampled points
-    until no centroid moves more than ``tol`` degrees. The result has one row
-    per zone with the number of sample points nearest to it.
+    until no centroid moves more than ``tol`` degrees. The k-means|| start runs
+    ``init_steps`` sampling rounds: far-off points (such as (0, 0)) dominate
+    the first round's distances, and later rounds, once those are covered,
+    draw candidates inside the city, so the start has k distinct centres.
+    The result has one row per zone with the number of sample points nearest
+    to it.
     """
     vec = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(sample)
     vec = vec.persist(StorageLevel.MEMORY_AND_DISK)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features",
-                   initMode="k-means||").fit(vec)
+                   initMode="k-means||", initSteps=init_steps).fit(vec)
     centers = sorted((float(c[0]), float(c[1])) for c in model.clusterCenters())
     centroids = [(i, lat, lon) for i, (lat, lon) in enumerate(centers)]
     counts = (
