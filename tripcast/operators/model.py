@@ -14,7 +14,6 @@ from __future__ import annotations
 import math
 from dataclasses import asdict, dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -104,18 +103,19 @@ def _rmse_curve(model: GBTRegressionModel, data: DataFrame) -> list[float]:
 
 
 def fit_booster(train: DataFrame, valid: DataFrame, features: list[str],
-                params: BoosterParams = PIPELINE_PARAMS) -> TrainedBooster:
+                params: BoosterParams = PIPELINE_PARAMS, refit: bool = True) -> TrainedBooster:
     """Boosted trees on log duration with early stopping on the validation fold.
 
-    ``train`` and ``valid`` are assembled frames. Rounds grow geometrically
-    until ``early_stopping`` rounds past the best validation round are seen
-    (or ``rounds`` is reached); the best round is the earliest with the lowest
-    validation RMSE, and the returned model has exactly that many trees.
+    ``train`` and ``valid`` are assembled frames with a non-null label, cached
+    by the caller (several fits may share them). The first fit runs
+    ``early_stopping + 20`` rounds; while the best validation round is less
+    than ``early_stopping`` rounds from the end, the fit is redone with at
+    least twice the rounds (up to ``rounds``). The best round is the earliest
+    with the lowest validation RMSE; with ``refit`` the returned model has
+    exactly that many trees, otherwise it is the longest model fitted.
     """
-    train = train.where(F.col("label").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
-    valid = valid.where(F.col("label").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
     patience = params.early_stopping
-    fitted_rounds = min(params.rounds, max(2 * patience, 20))
+    fitted_rounds = min(params.rounds, patience + 20)
     while True:
         model = params.regressor(fitted_rounds).fit(train)
         valid_curve = _rmse_curve(model, valid)
@@ -127,10 +127,8 @@ def fit_booster(train: DataFrame, valid: DataFrame, features: list[str],
     last = min(last, len(valid_curve) - 1)
     train_curve = _rmse_curve(model, train)
     curve = [(i + 1, train_curve[i], valid_curve[i]) for i in range(last + 1)]
-    if best + 1 < len(valid_curve):
+    if refit and best + 1 < len(valid_curve):
         model = params.regressor(best + 1).fit(train)
-    train.unpersist()
-    valid.unpersist()
     return TrainedBooster(model, features, best + 1, valid_curve[best], curve)
 
 

@@ -90,3 +90,35 @@ SCHEMAS = {
     "tuning_trials": TUNING_TRIALS,
     "model_runs": MODEL_RUNS,
 }
+
+
+# The processed base feature table written per split by the feature job.
+BASE_FEATURE_TABLE = _schema(
+    ("id", StringType()),
+    ("vendor_id", IntegerType()),
+    ("passenger_count", IntegerType()),
+    ("pickup_longitude", DoubleType()),
+    ("pickup_latitude", DoubleType()),
+    ("dropoff_longitude", DoubleType()),
+    ("dropoff_latitude", DoubleType()),
+    ("store_and_fwd_flag", IntegerType()),
+    ("pickup_weekday", IntegerType()),
+    ("pickup_hour_weekofyear", IntegerType()),
+    ("pickup_hour", IntegerType()),
+    ("pickup_minute", IntegerType()),
+    ("pickup_dt", DoubleType()),
+    ("pickup_week_hour", IntegerType()),
+    ("pickup_pca0", DoubleType()),
+    ("pickup_pca1", DoubleType()),
+    ("dropoff_pca0", DoubleType()),
+    ("dropoff_pca1", DoubleType()),
+    ("distance_haversine", DoubleType()),
+    ("distance_dummy_manhattan", DoubleType()),
+    ("direction", DoubleType()),
+    ("pca_manhattan", DoubleType()),
+    ("center_latitude", DoubleType()),
+    ("center_longitude", DoubleType()),
+    ("pickup_cluster", IntegerType()),
+    ("dropoff_cluster", IntegerType()),
+    ("trip_duration", LongType()),
+)
