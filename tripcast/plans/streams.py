@@ -25,6 +25,7 @@ CHECKED_SCHEMA = StructType(
      StructField("valid", BooleanType()), StructField("reason", StringType())]
     + [StructField(f, DoubleType()) for f in BASE_FEATURES])
 SCORE_SCHEMA = "request_id bigint, received_at timestamp_ntz, prediction double"
+QUARANTINE_SCHEMA = "request_id bigint, received_at timestamp_ntz, reason string"
 TRIP_SCORE_SCHEMA = "id string, trip_duration double"
 
 
@@ -45,13 +46,13 @@ def score_request_stream_report(spark: SparkSession, tables_dir: str, inverse: s
     source = scoring.read_stream(spark, table_path(tables_dir, "score_requests"), schemas.SCORE_REQUESTS)
     scoring.request_scoring_stream(source, run.features, run.load_model(), f"{folder}/out",
                                    f"{folder}/checkpoint", inverse)
-    return spark.read.schema(SCORE_SCHEMA).parquet(f"{folder}/out/scores")
+    return scoring.read_batches(spark, f"{folder}/out/scores", StructType.fromDDL(SCORE_SCHEMA))
 
 
 def request_quarantine(spark: SparkSession, tables_dir: str, inverse: str = "expm1") -> DataFrame:
     """The invalid requests the scoring stream set aside, with their reason."""
     folder = run_folder(spark, tables_dir, f"score_request_stream_{inverse}")
-    return spark.read.parquet(f"{folder}/out/quarantine").drop(scoring.BATCH_COLUMN)
+    return scoring.read_batches(spark, f"{folder}/out/quarantine", StructType.fromDDL(QUARANTINE_SCHEMA))
 
 
 def score_trip_stream_report(spark: SparkSession, tables_dir: str, inverse: str = "expm1") -> DataFrame:

@@ -65,7 +65,7 @@ def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """All micro-batch folders of an output, as one table (batch id dropped)."""
-    return spark.read.schema(schema).parquet(folder)
+    return spark.read.schema(schema).parquet(folder).drop(BATCH_COLUMN)
 
 
 def validation_stream(requests: DataFrame, features: list[str], out: str, checkpoint: str) -> None:
