@@ -81,6 +81,21 @@ def build_base_features_report(spark: SparkSession, tables_dir: str) -> DataFram
     return read_base_features(spark, write_base_features(spark, tables_dir))
 
 
+def build_full_features_report(spark: SparkSession, tables_dir: str, routes: bool = False) -> DataFrame:
+    """The 56 full features (59 with routes) of every trip, written per split.
+
+    Target means and group statistics are fitted on all labelled trips; the
+    trailing count and zone flows use the trips of both splits. Training jobs
+    that hold out a fold fit those statistics on their training fold instead.
+    """
+    route_table = read_table(spark, tables_dir, "trip_routes") if routes else None
+    trips = combine_splits(*load_trips(spark, tables_dir))
+    out = full_features(feature_model(spark, tables_dir), trips, routes=route_table)
+    folder = run_folder(spark, tables_dir, "full_features_routes" if routes else "full_features")
+    out.write.mode("overwrite").partitionBy("split").parquet(folder)
+    return spark.read.parquet(folder).select(*out.columns)
+
+
 # ------------------------------------------------------------- hold-out split
 def holdout_split_report(spark: SparkSession, tables_dir: str, fraction: float = 0.2,
                          seed: int = PIPELINE_SEED) -> DataFrame:
