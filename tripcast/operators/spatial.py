@@ -3,8 +3,8 @@
 The rotation is the principal-axes transform of all trip endpoints, fitted in
 one aggregate (means, sample variances and covariance) and applied as linear
 column expressions. Zones are k-means centroids on raw degrees; trips are
-assigned to the nearest centroid by an expression over a literal centroid list
-whose size is the parameter k, so assignment needs no join and no shuffle.
+assigned to the nearest centroid by a vectorised search over the k centroids
+inside each task, so assignment needs no join and no shuffle.
 """
 
 from __future__ import annotations
@@ -12,6 +12,9 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark import StorageLevel
@@ -126,30 +129,41 @@ def sample_points(points: DataFrame, n: int = 500_000, seed: int = 42) -> DataFr
     return source.orderBy("_u").limit(n).select("lat", "lon")
 
 
+# Points per block of the nearest-centroid search: a block's distance matrix
+# holds NEAREST_BLOCK x k doubles.
+NEAREST_BLOCK = 8192
+
+
 def nearest_zone(lat: Column, lon: Column, centroids: list[tuple[int, float, float]]) -> Column:
     """Cluster id of the nearest centroid by squared degrees, ties to the lowest id.
 
-    One ``aggregate`` over a constant array of the k centroids (in id order)
-    keeps the running best; a strict ``<`` keeps the lowest id on ties. The
-    plan stays one small expression whatever k is, and runs in the JVM. A null
-    coordinate gives a null cluster.
+    An Arrow-batched pandas UDF: each batch of points is compared with all k
+    centroids at once in NumPy (dy*dy + dx*dx, the first minimum in id order),
+    in blocks so that memory stays at a block times k. The centroids travel
+    with the function; no join and no shuffle. A null or NaN coordinate gives
+    a null cluster.
     """
     if not centroids:
         return F.lit(None).cast("int")
-    table = F.array(*[
-        F.struct(F.lit(int(cid)).alias("c"), F.lit(float(clat)).alias("lat"), F.lit(float(clon)).alias("lon"))
-        for cid, clat, clon in sorted(centroids)
-    ])
-    start = F.struct(F.lit(float("inf")).alias("d"), F.lit(-1).alias("c"))
-
-    def step(best: Column, z: Column) -> Column:
-        dy = lat - z["lat"]
-        dx = lon - z["lon"]
-        d = dy * dy + dx * dx
-        return F.when(d < best["d"], F.struct(d.alias("d"), z["c"].alias("c"))).otherwise(best)
-
-    nearest = F.aggregate(table, start, step)
-    return F.when(lat.isNotNull() & lon.isNotNull(), nearest["c"])
+    ordered = sorted(centroids)
+    ids = np.array([c for c, _, _ in ordered], dtype=np.int64)
+    clat = np.array([a for _, a, _ in ordered], dtype=np.float64)
+    clon = np.array([b for _, _, b in ordered], dtype=np.float64)
+
+    @F.pandas_udf("int")
+    def nearest(la: pd.Series, lo: pd.Series) -> pd.Series:
+        y = la.to_numpy(dtype=np.float64, na_value=np.nan)
+        x = lo.to_numpy(dtype=np.float64, na_value=np.nan)
+        out = np.zeros(len(y), dtype=np.int64)
+        for start in range(0, len(y), NEAREST_BLOCK):
+            dy = y[start:start + NEAREST_BLOCK, None] - clat[None, :]
+            dx = x[start:start + NEAREST_BLOCK, None] - clon[None, :]
+            out[start:start + NEAREST_BLOCK] = ids[np.argmin(dy * dy + dx * dx, axis=1)]
+        result = pd.Series(out, dtype="Int32")
+        result[np.isnan(y) | np.isnan(x)] = pd.NA
+        return result
+
+    return nearest(lat, lon)
 
 
 def assign_zones(df: DataFrame, centroids: list[tuple[int, float, float]]) -> DataFrame:
