@@ -184,6 +184,12 @@ def centroid_list(centroids: DataFrame) -> list[tuple[int, float, float]]:
             for r in centroids.select("cluster", "lat", "lon").orderBy("cluster").collect()]
 
 
+# Sample points per k-means partition. The sample is bounded, so its
+# partition count follows from its size alone and the fit does not depend on
+# the cluster's size.
+POINTS_PER_PARTITION = 32_768
+
+
 def fit_zones(sample: DataFrame, k: int = 100, seed: int = 42, max_iter: int = 60,
               tol: float = 1e-4, init_steps: int = 10) -> DataFrame:
     """k-means zones on raw degrees, numbered by ascending (lat, lon).
@@ -196,19 +202,20 @@ def fit_zones(sample: DataFrame, k: int = 100, seed: int = 42, max_iter: int = 6
     The result has one row per zone with the number of sample points nearest
     to it.
     """
-    vec = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(sample)
+    sample = sample.select("lat", "lon").persist(StorageLevel.MEMORY_AND_DISK)
+    parts = max(1, math.ceil(sample.count() / POINTS_PER_PARTITION))
+    vec = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(sample.repartition(parts))
     vec = vec.persist(StorageLevel.MEMORY_AND_DISK)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features",
                    initMode="k-means||", initSteps=init_steps).fit(vec)
     centers = sorted((float(c[0]), float(c[1])) for c in model.clusterCenters())
     centroids = [(i, lat, lon) for i, (lat, lon) in enumerate(centers)]
-    counts = (
-        sample.select(nearest_zone(F.col("lat"), F.col("lon"), centroids).alias("cluster"))
-        .groupBy("cluster").agg(F.count(F.lit(1)).alias("n_points"))
+    # Points per zone: one aggregate with at most k result rows.
+    counts = dict(
+        vec.select(nearest_zone(F.col("lat"), F.col("lon"), centroids).alias("cluster"))
+        .groupBy("cluster").count().collect()
     )
-    spark = sample.sparkSession
-    table = spark.createDataFrame(centroids, "cluster int, lat double, lon double")
     vec.unpersist()
-    return table.join(counts, "cluster", "left").select(
-        "cluster", "lat", "lon", F.coalesce("n_points", F.lit(0)).cast("bigint").alias("n_points")
-    )
+    sample.unpersist()
+    rows = [(c, lat, lon, int(counts.get(c, 0))) for c, lat, lon in centroids]
+    return sample.sparkSession.createDataFrame(rows, "cluster int, lat double, lon double, n_points bigint")

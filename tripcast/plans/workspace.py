@@ -32,9 +32,15 @@ def _root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+# Version of the fitted artefacts' definitions. Raised whenever a fit changes
+# (for example how the zone sample is partitioned), so that artefacts saved
+# by an older definition are never loaded by newer jobs.
+ARTEFACT_VERSION = 2
+
+
 def workspace(spark: SparkSession) -> str:
     """The session's working folder for this library."""
-    return _root(spark).rstrip("/") + "/tripcast"
+    return _root(spark).rstrip("/") + f"/tripcast/v{ARTEFACT_VERSION}"
 
 
 def _fingerprint(tables_dir: str) -> str:
