@@ -32,6 +32,9 @@ class BoosterParams:
     residual under squared error, so its step size is ``eta / 2``.
     ``colsample_bytree`` becomes Spark's per-node feature subset fraction.
     Spark has no L2 leaf penalty; ``reg_lambda`` is kept for the record only.
+    Node ids are not cached: the per-round predictions are still checkpointed
+    every 10 rounds (keeping the lineage of long runs short), and skipping the
+    node-id cache saves a write per round without changing the trees.
     """
 
     eta: float = 0.5
@@ -51,7 +54,7 @@ class BoosterParams:
             lossType="squared", maxIter=rounds, stepSize=self.eta / 2.0, maxDepth=self.max_depth,
             minInstancesPerNode=self.min_child_weight, subsamplingRate=self.subsample,
             featureSubsetStrategy=str(self.colsample_bytree), maxBins=self.max_bins, seed=self.seed,
-            cacheNodeIds=True, checkpointInterval=10, maxMemoryInMB=512,
+            cacheNodeIds=False, checkpointInterval=10, maxMemoryInMB=512,
         )
 
     def as_dict(self) -> dict:

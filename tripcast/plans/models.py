@@ -104,6 +104,12 @@ def holdout_split_report(spark: SparkSession, tables_dir: str, fraction: float =
     return booster.holdout_split(ids, fraction, seed)
 
 
+HOLDOUT_SPLIT_SQL = """
+SELECT id, CASE WHEN CAST(('0x' || substr(md5('42:' || id), 1, 8)) AS UBIGINT) / 4294967296.0 < 0.2
+                THEN 'valid' ELSE 'train' END AS fold
+FROM (SELECT DISTINCT id FROM train_trips)"""
+
+
 # ------------------------------------------------------------------ training
 @dataclass(frozen=True)
 class TrainingSpec:
