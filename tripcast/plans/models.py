@@ -222,9 +222,14 @@ def learning_curve_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                         (F.col("round") == F.lit(run.best_iteration)).alias("is_best"))
 
 
-def feature_split_counts_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tree splits per input feature of the saved duration model, ranked."""
-    run = train(spark, tables_dir, PIPELINE_SPEC)
+def feature_split_counts_report(spark: SparkSession, tables_dir: str, model: str = "pipeline") -> DataFrame:
+    """Tree splits per input feature of a saved model, ranked.
+
+    ``model`` is 'pipeline' (the 25-feature duration model) or 'notebook'
+    (the 56-feature notebook model).
+    """
+    specs = {"pipeline": PIPELINE_SPEC, "notebook": NOTEBOOK_SPEC}
+    run = train(spark, tables_dir, specs[model])
     return booster.split_counts(spark, run.model_path, run.features)
 
 
@@ -424,6 +429,7 @@ def hyperparameter_search(spark: SparkSession, tables_dir: str, trials: int = 2,
         mark_done(spark, f"{folder}/started")
     data = training_frame(spark, tables_dir, PIPELINE_SPEC).where(F.col("label").isNotNull())
     data = data.select("fold", "features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    data.count()  # fill the cache once, before parallel fits read it
     tr, va = data.where(F.col("fold") == "train"), data.where(F.col("fold") == "valid")
 
     def run_one(job: tuple[int, dict]) -> None:
@@ -465,6 +471,7 @@ def drop_one_ablation(spark: SparkSession, tables_dir: str, parallelism: int = 4
         mark_done(spark, f"{folder}/started")
     data = training_frame(spark, tables_dir, spec).where(F.col("label").isNotNull())
     data = data.select("fold", "features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    data.count()  # fill the cache once, before parallel fits read it
 
     def run_one(dropped: str) -> None:
         kept = [i for i, f in enumerate(features) if f != dropped]
