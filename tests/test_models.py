@@ -82,6 +82,8 @@ def test_saved_model_has_best_round_and_counts_splits(spark, small, run):
     ranked = sorted(counts, key=lambda r: r["rank"])
     assert [r["rank"] for r in ranked] == list(range(1, len(BASE_FEATURES) + 1))
     assert ranked == sorted(counts, key=lambda r: (-r.n_splits, r.feature))
+    top = models.top_split_features_report(spark, small).collect()
+    assert sorted(top, key=lambda r: r["rank"]) == ranked[:5]
 
 
 def test_validation_predictions_reproduce_best_score(spark, small, run):
@@ -142,3 +144,14 @@ def test_request_streams_match_batch_validation(spark, small, run):
     assert batch.exceptAll(scores).count() == 0
     # Running the stream again processes nothing new and writes nothing twice.
     assert streams.score_request_stream_report(spark, small).count() == valid.count()
+
+
+def test_base_features_keep_odd_rows(spark, odd):
+    out = models.build_base_features_report(spark, odd)
+    train, test = read_table(spark, odd, "train_trips"), read_table(spark, odd, "test_trips")
+    assert out.count() == train.count() + test.count()
+    nulls = out.where("dropoff_latitude IS NULL OR dropoff_longitude IS NULL")
+    assert nulls.where("dropoff_cluster IS NOT NULL OR distance_haversine IS NOT NULL").count() == 0
+    assert out.where("pickup_cluster IS NULL").count() == 0
+    flags = {r[0] for r in out.select("store_and_fwd_flag").distinct().collect()}
+    assert flags <= {0, 1}

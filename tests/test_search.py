@@ -13,3 +13,4 @@ def test_draws_are_distinct_grid_points_and_reproducible():
     assert len(set(keys)) == 200
     assert all(p[k] in SEARCH_GRID[k] for p in a for k in SEARCH_GRID)
     assert len(draw_grid_points(5625, seed=1)) == 5625
+    assert draw_grid_points(30, seed=9) == a[:30]

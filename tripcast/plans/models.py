@@ -26,6 +26,7 @@ from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
 
 from tripcast.operators import aggregates, model as booster
 from tripcast.operators.requests import validate_requests
@@ -233,6 +234,12 @@ def feature_split_counts_report(spark: SparkSession, tables_dir: str, model: str
     return booster.split_counts(spark, run.model_path, run.features)
 
 
+def top_split_features_report(spark: SparkSession, tables_dir: str, k: int = 5,
+                              model: str = "pipeline") -> DataFrame:
+    """The k features with the most tree splits in a saved model (ranks 1 to k)."""
+    return feature_split_counts_report(spark, tables_dir, model).where(F.col("rank") <= k)
+
+
 # ------------------------------------------------------------------- scoring
 def score_features(model: GBTRegressionModel, features: DataFrame, names: list[str],
                    keep: list[str], inverse: str = "expm1") -> DataFrame:
@@ -389,12 +396,27 @@ TRIAL_SCHEMA = ("trial_id int, eta double, max_depth int, min_child_weight int,
 
 
 def draw_grid_points(trials: int, seed: int) -> list[dict]:
-    """``trials`` distinct points of the search grid, the same for the same seed."""
+    """``trials`` distinct points of the search grid, the same for the same seed.
+
+    The grid is shuffled once by the seed and the first ``trials`` points are
+    taken, so trial k is the same point whatever number of trials is asked,
+    and a search resumed with more trials extends the one it continues.
+    """
     names = list(SEARCH_GRID)
     points = list(itertools.product(*[SEARCH_GRID[n] for n in names]))
     if trials > len(points):
         raise ValueError(f"the grid has {len(points)} points, {trials} trials asked")
-    return [dict(zip(names, points[i])) for i in random.Random(seed).sample(range(len(points)), trials)]
+    order = list(range(len(points)))
+    random.Random(seed).shuffle(order)
+    return [dict(zip(names, points[i])) for i in order[:trials]]
+
+
+def _finished(spark: SparkSession, folder: str, schema: str, key: str) -> set:
+    """Keys of the fits already written under ``folder`` (none if it is missing)."""
+    try:
+        return {r[0] for r in spark.read.schema(schema).parquet(folder).select(key).collect()}
+    except AnalysisException:
+        return set()
 
 
 def _fit_many(jobs: list, run_one, parallelism: int) -> None:
@@ -421,12 +443,7 @@ def hyperparameter_search(spark: SparkSession, tables_dir: str, trials: int = 2,
     """
     folder = run_folder(spark, tables_dir, f"hyperparameter_search_seed{seed}")
     points = draw_grid_points(trials, seed)
-    done = set()
-    if exists(spark, f"{folder}/started"):
-        done = {r[0] for r in spark.read.schema(TRIAL_SCHEMA).parquet(f"{folder}/trials")
-                .select("trial_id").collect()}
-    else:
-        mark_done(spark, f"{folder}/started")
+    done = _finished(spark, f"{folder}/trials", TRIAL_SCHEMA, "trial_id")
     data = training_frame(spark, tables_dir, PIPELINE_SPEC).where(F.col("label").isNotNull())
     data = data.select("fold", "features", "label").persist(StorageLevel.MEMORY_AND_DISK)
     data.count()  # fill the cache once, before parallel fits read it
@@ -464,11 +481,7 @@ def drop_one_ablation(spark: SparkSession, tables_dir: str, parallelism: int = 4
     features = FEATURE_SETS[spec.feature_set]
     folder = run_folder(spark, tables_dir, "drop_one_ablation")
     schema = "dropped_feature string, valid_rmsle double"
-    done = set()
-    if exists(spark, f"{folder}/started"):
-        done = {r[0] for r in spark.read.schema(schema).parquet(f"{folder}/fits").select("dropped_feature").collect()}
-    else:
-        mark_done(spark, f"{folder}/started")
+    done = _finished(spark, f"{folder}/fits", schema, "dropped_feature")
     data = training_frame(spark, tables_dir, spec).where(F.col("label").isNotNull())
     data = data.select("fold", "features", "label").persist(StorageLevel.MEMORY_AND_DISK)
     data.count()  # fill the cache once, before parallel fits read it
