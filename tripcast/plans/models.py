@@ -125,6 +125,8 @@ class TrainingSpec:
 PIPELINE_SPEC = TrainingSpec("duration_model")
 NOTEBOOK_SPEC = TrainingSpec("notebook_model", feature_set="full", holdout_seed=NOTEBOOK_SEED,
                              params=booster.NOTEBOOK_PARAMS)
+ROUTES_SPEC = TrainingSpec("notebook_model_routes", feature_set="full_routes", holdout_seed=NOTEBOOK_SEED,
+                           params=booster.NOTEBOOK_PARAMS)
 
 
 def training_frame(spark: SparkSession, tables_dir: str, spec: TrainingSpec) -> DataFrame:
@@ -215,6 +217,15 @@ def train_notebook_model_report(spark: SparkSession, tables_dir: str) -> DataFra
     return _metrics_frame(spark, train(spark, tables_dir, NOTEBOOK_SPEC))
 
 
+def train_full_routes_model_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best round and hold-out RMSLE of the notebook's model on the 59 features with routes.
+
+    Same hold-out and settings as the 56-feature notebook model, so the two
+    scores measure what the route estimates add.
+    """
+    return _metrics_frame(spark, train(spark, tables_dir, ROUTES_SPEC))
+
+
 def learning_curve_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train and validation RMSE after each round, the best round marked."""
     run = train(spark, tables_dir, PIPELINE_SPEC)
