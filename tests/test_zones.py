@@ -42,3 +42,16 @@ def test_fit_zones_numbers_zones_by_position(spark, small):
     assert [z.cluster for z in zones] == list(range(10))
     assert [(z.lat, z.lon) for z in zones] == sorted((z.lat, z.lon) for z in zones)
     assert sum(z.n_points for z in zones) == points.count()
+
+
+def test_fitted_zones_are_a_local_optimum(spark, small):
+    points = spatial.sample_points(spatial.valid_points(load_all_trips(spark, small)), 500_000, 42)
+    zones = spatial.fit_zones(points, k=100, seed=42).orderBy("cluster").collect()
+    p = np.array([(r.lat, r.lon) for r in points.collect()])
+    c = np.array([(z.lat, z.lon) for z in zones])
+    nearest = ((p[:, None, :] - c[None, :, :]) ** 2).sum(-1).argmin(1)
+    assert len({(z.lat, z.lon) for z in zones}) == 100
+    assert all(z.n_points > 0 for z in zones)
+    assert [z.n_points for z in zones] == [int((nearest == i).sum()) for i in range(100)]
+    for i in range(100):
+        assert np.abs(p[nearest == i].mean(0) - c[i]).max() <= 1e-3
