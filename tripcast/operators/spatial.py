@@ -190,14 +190,14 @@ def centroid_list(centroids: DataFrame) -> list[tuple[int, float, float]]:
 POINTS_PER_PARTITION = 32_768
 
 
-def fit_zones(sample: DataFrame, k: int = 100, seed: int = 42, max_iter: int = 300,
-              tol: float = 2e-5, init_steps: int = 10) -> DataFrame:
+def fit_zones(sample: DataFrame, k: int = 100, seed: int = 42, max_iter: int = 1000,
+              tol: float = 1e-4, init_steps: int = 10) -> DataFrame:
     """k-means zones on raw degrees, numbered by ascending (lat, lon).
 
     Spark ML's full-batch k-means runs distributed over the sampled points
     until no centroid moves more than ``tol`` degrees (a local optimum: each
     centroid is then the mean of its nearest points); on the trip endpoints
-    that takes about 150 iterations. The k-means|| start runs
+    that takes one to three hundred iterations. The k-means|| start runs
     ``init_steps`` sampling rounds: far-off points (such as (0, 0)) dominate
     the first round's distances, and later rounds, once those are covered,
     draw candidates inside the city, so the start has k distinct centres.
