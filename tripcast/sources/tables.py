@@ -38,7 +38,9 @@ def read_trips(
     schema = schemas.TRAIN_TRIPS if labelled else schemas.TEST_TRIPS
     reader = spark.read.schema(schema)
     if fmt == "csv":
-        df = reader.option("header", True).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path)
+        # Values are kept as written: a padded flag such as ' N' is data.
+        df = (reader.option("header", True).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     else:
         df = reader.format(fmt).load(path)
     if columns is not None:
