@@ -61,7 +61,7 @@ class BoosterParams:
         return asdict(self)
 
 
-# Settings of the scripted training job and of the exploratory notebook model.
+# Settings of the 25-feature pipeline model and of the 56-feature notebook model.
 PIPELINE_PARAMS = BoosterParams()
 NOTEBOOK_PARAMS = BoosterParams(eta=0.3, max_depth=10, min_child_weight=50, subsample=0.8,
                                 colsample_bytree=0.3, reg_lambda=1.0, rounds=60, early_stopping=50)

@@ -1,7 +1,7 @@
 """Reading the trip tables.
 
 A *tables directory* holds one Parquet file (or directory) per table, named
-``<table>.parquet``. CSV input, as delivered by the original data provider, is
+``<table>.parquet``. CSV input, the usual format of raw trip files, is
 read with the same declared schema.
 """
 
