@@ -27,6 +27,7 @@ def _collect_sorted(df, *keys):
 
 
 def test_holdout_split_is_a_function_of_id_and_seed(spark):
+    # Made-up trip ids for the test.
     ids = spark.range(20000).select(F.concat(F.lit("id"), F.lpad(F.col("id").cast("string"), 10, "0")).alias("id"))
     a = booster.holdout_split(ids, 0.2, 42)
     b = booster.holdout_split(ids.repartition(7).union(ids.limit(100)), 0.2, 42).distinct()

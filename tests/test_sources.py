@@ -24,6 +24,7 @@ def test_read_trips_prunes_and_limits(spark, small):
 
 
 def test_prediction_file_round_trip(spark, tmp_path):
+    # Made-up predictions for the test.
     rows = [("id0000000001", 123.456789012345), ("id0000000002", 0.1 + 0.2)]
     df = spark.createDataFrame(rows, models.PREDICTION_SCHEMA)
     path = str(tmp_path / "predictions")

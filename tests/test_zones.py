@@ -10,6 +10,7 @@ from tripcast.sources.tables import load_all_trips
 
 
 def test_nearest_zone_matches_brute_force(spark, odd):
+    # Made-up centroids for the test.
     rng = np.random.default_rng(5)
     centroids = [(i, 40.6 + 0.3 * rng.random(), -74.1 + 0.4 * rng.random()) for i in range(37)]
     # A duplicated centre: ties must go to the lower id.
