@@ -156,3 +156,16 @@ def test_base_features_keep_odd_rows(spark, odd):
     assert out.where("pickup_cluster IS NULL").count() == 0
     flags = {r[0] for r in out.select("store_and_fwd_flag").distinct().collect()}
     assert flags <= {0, 1}
+
+
+def test_full_features_shape(spark, small):
+    from tripcast.plans.features import FULL_FEATURES
+
+    out = models.build_full_features_report(spark, small)
+    assert out.columns == ["id", "split", *FULL_FEATURES, "trip_duration"]
+    train, test = read_table(spark, small, "train_trips"), read_table(spark, small, "test_trips")
+    assert out.where("split = 'train'").count() == train.count()
+    assert out.where("split = 'test'").count() == test.count()
+    # Every trip has an hour, so its hour means are found; counts are never negative.
+    assert out.where("log_trip_duration_gby_pickup_hour IS NULL").count() == 0
+    assert out.where("count_60min < 1 OR pickup_cluster_count < 0").count() == 0
