@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tripcast.operators import model as booster
 from tripcast.plans import models, streams
 from tripcast.plans.features import BASE_FEATURES
+from tripcast.plans.trip_reports import feature_model
 from tripcast.sources.tables import read_table
 
 
@@ -169,3 +170,14 @@ def test_full_features_shape(spark, small):
     # Every trip has an hour, so its hour means are found; counts are never negative.
     assert out.where("log_trip_duration_gby_pickup_hour IS NULL").count() == 0
     assert out.where("count_60min < 1 OR pickup_cluster_count < 0").count() == 0
+
+
+def test_odd_trips_are_scored_not_dropped(spark, small, odd, run):
+    trips = read_table(spark, odd, "test_trips")
+    scored = models.score_trips(spark, small, trips, run)
+    assert scored.count() == trips.count()
+    assert scored.where("prediction IS NULL OR isnan(prediction) OR prediction < 0").count() == 0
+    feats = feature_model(spark, small).base_features(trips)
+    per_row = models.score_features(run.load_model(), feats, run.features, ["id", *BASE_FEATURES])
+    keys = ["id", *BASE_FEATURES]
+    assert per_row.groupBy(*keys).agg(F.countDistinct("prediction").alias("n")).where("n > 1").count() == 0
