@@ -521,8 +521,10 @@ def drop_one_ablation(spark: SparkSession, tables_dir: str, parallelism: int = 4
 
 
 def hyperparameter_search_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trial table of a two-trial random search with the default seed."""
     return hyperparameter_search(spark, tables_dir)
 
 
 def drop_one_ablation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hold-out error without each of the 56 full features, ranked."""
     return drop_one_ablation(spark, tables_dir)
