@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import functions as F
 
 from tripcast.operators import model as booster
@@ -181,3 +182,20 @@ def test_odd_trips_are_scored_not_dropped(spark, small, odd, run):
     per_row = models.score_features(run.load_model(), feats, run.features, ["id", *BASE_FEATURES])
     keys = ["id", *BASE_FEATURES]
     assert per_row.groupBy(*keys).agg(F.countDistinct("prediction").alias("n")).where("n > 1").count() == 0
+
+
+def test_train_and_score_leaves_its_artefacts(spark, small):
+    import os
+
+    from tripcast.plans.workspace import run_folder
+
+    models.train_and_score_report(spark, small)
+    local = {name: run_folder(spark, small, name).replace("file:", "")
+             for name in ("base_features", "feature_model", "duration_model")}
+    assert os.path.isdir(f"{local['base_features']}/train") and os.path.isdir(f"{local['base_features']}/test")
+    assert os.path.isdir(f"{local['feature_model']}/model")
+    for part in ("model", "metrics", "curve", "predictions"):
+        assert os.path.isdir(f"{local['duration_model']}/{part}")
+    files = os.listdir(f"{local['duration_model']}/predictions")
+    assert any(f.endswith(".csv.gz") for f in files)
+    assert GBTRegressionModel.load(f"{local['duration_model']}/model").getNumTrees >= 1
