@@ -1,9 +1,7 @@
 """SentencePiece encoding by vectorised merge rounds, and decoding.
 
-A text is cut into words that no piece can cross. All distinct words of a
-slice are merged together as flat NumPy symbol arrays. Each round finds the
-best pair of every word, merges all its occurrences from the left, and
-compacts the arrays, until no pair is left.
+A text is cut into words that no piece can cross, and all distinct words of
+a slice are merged together (see ``merges``).
 """
 
 from __future__ import annotations
@@ -21,10 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast.llm.batches import Memo, int_lists, text_slices
+from tripcast.llm.merges import PairMerger, cut_words
 
 SPACE = "▁"
-NO_PAIR = np.iinfo(np.int32).max
-HASH_BITS = 19
 
 
 def _each_bad_byte(error: UnicodeDecodeError) -> tuple[str, int]:
@@ -75,12 +72,8 @@ class PieceCodec:
             for cut in range(1, len(piece)):
                 left, right = self._symbol(piece[:cut]), self._symbol(piece[cut:])
                 if left is not None and right is not None:
-                    pairs[self._key(left, right)] = (ranks[scores[piece]], i)
-        self.keys = np.array(sorted(pairs), np.int64)
-        self.ranks = np.array([pairs[k][0] for k in self.keys.tolist()] + [NO_PAIR], np.int32)
-        self.merged = np.array([pairs[k][1] for k in self.keys.tolist()] + [0], np.int32)
-        self.checked = np.r_[self.keys, -1]
-        self.table = self._place_pairs()
+                    pairs[left, right] = (ranks[scores[piece]], i)
+        self.merger = PairMerger(pairs)
         newline_inside = any("\n" in piece for piece in symbols)
         self.words = re.compile(" +[^ ]*" if newline_inside else " +[^ \n]*|\n[^ \n]*")
         points = np.arange(size, size + 0x110000, dtype=np.int32)
@@ -94,99 +87,16 @@ class PieceCodec:
         """A piece's id; for a character that is no piece, a number above all ids."""
         return self.symbols.get(part, self.size + ord(part) if len(part) == 1 else None)
 
-    @staticmethod
-    def _key(left, right):
-        return left * (1 << 22) + right
-
-    def _place_pairs(self) -> np.ndarray:
-        """A hash table from pair to its position in ``keys``; free places hold the end."""
-        table = np.full(1 << HASH_BITS, len(self.keys), np.int32)
-        for i, slot in enumerate(self._slot(self.keys).tolist()):
-            while table[slot] < len(self.keys):
-                slot = (slot + 1) % len(table)
-            table[slot] = i
-        return table
-
-    @staticmethod
-    def _slot(keys: np.ndarray) -> np.ndarray:
-        return ((keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - HASH_BITS)).view(np.int64)
-
-    def _look_up(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Positions of pairs in ``keys``; its end for pairs that never merge."""
-        keys = self._key(left.astype(np.int64), right)
-        slot = self._slot(keys)
-        found = self.table[slot]
-        wrong = np.flatnonzero((self.checked[found] != keys) & (found < len(self.keys)))
-        while len(wrong):
-            slot[wrong] = (slot[wrong] + 1) % len(self.table)
-            found[wrong] = self.table[slot[wrong]]
-            wrong = wrong[(self.checked[found[wrong]] != keys[wrong]) & (found[wrong] < len(self.keys))]
-        return found
-
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """The ids of each word as little-endian 32-bit integers."""
         text = "".join(words).replace(" ", SPACE)
-        sym = self.points[np.frombuffer(text.encode("utf-32-le"), np.uint32)]
-        count = np.fromiter(map(len, words), np.int64, len(words))
-        word = np.arange(len(words))
-        done: list[bytes] = [b""] * len(words)
-        while len(word):
-            start = np.cumsum(count) - count
-            pair = np.full(len(sym), len(self.keys), np.int32)
-            pair[:-1] = self._look_up(sym[:-1], sym[1:])
-            pair[start + count - 1] = len(self.keys)
-            rank = self.ranks[pair]
-            best = np.minimum.reduceat(rank, start)
-            open_words = best < NO_PAIR
-            if not open_words.all():
-                self._finish(sym, start, count, word, ~open_words, done)
-                keep = np.repeat(open_words, count)
-                sym, pair, rank = sym[keep], pair[keep], rank[keep]
-                best, count, word = best[open_words], count[open_words], word[open_words]
-                if not len(word):
-                    break
-            owner = np.repeat(np.arange(len(word)), count)
-            at = self._leftmost(np.flatnonzero(rank == best[owner]))
-            at = self._safe(sym, owner, pair, best, at)
-            sym[at] = self.merged[pair[at]]
-            keep = np.ones(len(sym), bool)
-            keep[at + 1] = False
-            sym = sym[keep]
-            count -= np.bincount(owner[at], minlength=len(word))
-        return done
-
-    @staticmethod
-    def _leftmost(at: np.ndarray) -> np.ndarray:
-        """Of pairs that overlap their neighbour, every other one from the left."""
-        order = np.arange(len(at))
-        first = np.r_[True, at[1:] != at[:-1] + 1]
-        return at[(order - np.maximum.accumulate(np.where(first, order, 0))) % 2 == 0]
-
-    def _safe(self, sym, owner, pair, best, at) -> np.ndarray:
-        """Only the leftmost merge in words where a merge makes a pair that must go first."""
-        new = self.merged[pair[at]]
-        limit = best[owner[at]]
-        last = len(sym) - 1
-        before = np.maximum(at - 1, 0)
-        left = sym[before]
-        follows = np.r_[False, at[1:] == at[:-1] + 2]
-        left = np.where(follows, np.r_[new[:1], new[:-1]], left)
-        sooner = (at > 0) & (owner[before] == owner[at]) & (self.ranks[self._look_up(left, new)] <= limit)
-        after = np.minimum(at + 2, last)
-        sooner |= (at + 2 <= last) & (owner[after] == owner[at]) & (self.ranks[self._look_up(new, sym[after])] <= limit)
-        if not sooner.any():
-            return at
-        single = np.zeros(len(best), bool)
-        single[owner[at[sooner]]] = True
-        first = np.r_[True, owner[at[1:]] != owner[at[:-1]]]
-        return at[first | ~single[owner[at]]]
-
-    def _finish(self, sym, start, count, word, closed, done) -> None:
-        """Write down the ids of words that have no pair left."""
-        plain = np.maximum.reduceat(sym, start) < self.size
-        for s, n, w, p in zip(start[closed].tolist(), count[closed].tolist(), word[closed].tolist(), plain[closed].tolist()):
-            ids = sym[s : s + n]
-            done[w] = ids.tobytes() if p else self._with_bytes(ids)
+        symbols = self.points[np.frombuffer(text.encode("utf-32-le"), np.uint32)]
+        flat, count = self.merger.merge(symbols, np.fromiter(map(len, words), np.int64, len(words)))
+        cut = cut_words(flat, count)
+        owner = np.repeat(np.arange(len(words)), count)
+        for w in np.unique(owner[flat >= self.size]).tolist():
+            cut[w] = self._with_bytes(np.frombuffer(cut[w], np.int32))
+        return cut
 
     def _with_bytes(self, ids: np.ndarray) -> bytes:
         """Characters without a piece become one id per UTF-8 byte."""
@@ -218,39 +128,44 @@ def load_codec(path: str) -> PieceCodec:
     return PieceCodec(path)
 
 
-def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_path: str, decode: bool = False) -> DataFrame:
     """``doc_id`` and ``ids array<int>``: each document's SentencePiece ids.
 
-    One row per input row, repeated rows included. A null or empty text has no
-    ids; columns other than ``doc_id`` and ``text`` are ignored. The model
-    file must exist at ``model_path`` on every executor.
+    With ``decode``, ``decoded`` holds the text that the ids stand for. One row
+    per input row, repeated rows included. A null or empty text has no ids;
+    columns other than ``doc_id`` and ``text`` are ignored. The model file must
+    exist at ``model_path`` on every executor.
     """
+    names = ["doc_id", "ids", "decoded"][: 2 + decode]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = load_codec(model_path)
         for part, texts in text_slices(batches):
-            ids = int_lists(codec.encode([t.decode() for t in texts]))
-            yield pa.RecordBatch.from_arrays([part.column(0), ids], names=["doc_id", "ids"])
+            ids = codec.encode([t.decode() for t in texts])
+            columns = [part.column(0), int_lists(ids)]
+            if decode:
+                columns.append(pa.array([codec.decode(own.tolist()) for own in ids], pa.string()))
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids array<int>")
+    columns = [f"doc_id {kind}", "ids array<int>", "decoded string"][: 2 + decode]
+    return docs.select("doc_id", "text").mapInArrow(run, ", ".join(columns))
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
-    """``encoded`` (``doc_id``, ``ids``) with the decoded ``text`` beside the ids.
+    """``doc_id`` and ``text``: what the ``ids`` of each row stand for.
 
-    Ids of no piece's text (begin, end) decode to nothing; null ids decode to
-    an empty text.
+    Begin and end ids stand for nothing; null ids give an empty text.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = load_codec(model_path)
         for batch in batches:
-            texts = [codec.decode(ids or []) for ids in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
+            texts = [codec.decode(ids.as_py() or []) for ids in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["doc_id", "text"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.select("doc_id", "ids").mapInArrow(run, f"doc_id {kind}, ids array<int>, text string")
+    return encoded.select("doc_id", "ids").mapInArrow(run, f"doc_id {kind}, text string")
 
 
 def piece_round_trip(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
@@ -261,10 +176,9 @@ def piece_round_trip(spark: SparkSession, tables_dir: str, model_path: str | Non
     """
     model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    decoded = decode_pieces(encode_pieces(docs, model_path), model_path)
-    return decoded.select(
+    return encode_pieces(docs, model_path, decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
