@@ -109,7 +109,7 @@ class PieceCodec:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, without begin or end ids."""
         words = [self.words.findall(f" {t}".replace(SPACE, " ")) if t else [] for t in texts]
-        found = self.memo.cover(w for own in words for w in own)
+        found = self.memo.cover(itertools.chain.from_iterable(words))
         return [np.frombuffer(b"".join(map(found.__getitem__, own)), np.int32) for own in words]
 
     def decode(self, ids: list[int]) -> str:

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import os
+import re
 
 import numpy as np
-import regex
 
 from tripcast.llm.batches import Memo
 from tripcast.llm.merges import PairMerger, cut_words
 
-# The word pattern of the vocabulary file, for lower-case text without spaces.
-WORD_PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
-# Words of Latin-1 characters need no Unicode normalisation; others go to the tokenizer.
-LATIN = regex.compile("[!-~¡-¬®-ÿ]+")
+# The word pattern of the vocabulary file, written out for lower-case Latin-1 text.
+LETTERS, NUMBERS = "a-zªµºß-öø-ÿ", "0-9²³¹¼-¾"
+LATIN_PARTS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[{NUMBERS}]|[^\s{LETTERS}{NUMBERS}]+")
+# Such text needs no Unicode normalisation; any other goes to the tokenizer.
+LATIN = re.compile("[\t-\r -~¡-¬®-ÿ]*")
 
 
 def byte_characters() -> list[str]:
@@ -53,7 +55,7 @@ class WordTokenizer:
         self.inner = np.array([vocab[c] for c in characters], np.int32)
         self.last = np.array([vocab[c + end] for c in characters], np.int32)
         self.parts = Memo(self._merge_parts)
-        self.memo = Memo(self._encode_words)
+        self.words = Memo(self._encode_words)
 
     def _merge_parts(self, parts: list[str]) -> list[bytes]:
         data = [p.encode() for p in parts]
@@ -65,22 +67,23 @@ class WordTokenizer:
         return cut_words(*self.merger.merge(symbols, count))
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        texts = [w.decode() for w in words]
-        known = [LATIN.fullmatch(t) is not None and "<|" not in t for t in texts]
-        parts = [WORD_PARTS.findall(t.lower()) if k else [] for t, k in zip(texts, known)]
-        found = self.parts.cover(p for own in parts for p in own)
-        out = [b"".join(map(found.__getitem__, own)) for own in parts]
-        others = [i for i, k in enumerate(known) if not k]
-        encoded = self.library.encode_batch([texts[i] for i in others], add_special_tokens=False)
-        for i, e in zip(others, encoded):
-            out[i] = np.array(e.ids, "<i4").tobytes()
-        return out
+        encoded = self.library.encode_batch([w.decode() for w in words], add_special_tokens=False)
+        return [np.array(e.ids, "<i4").tobytes() for e in encoded]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Each text's ids as little-endian 32-bit integers."""
-        words = [t.split() for t in texts]
-        found = self.memo.cover(w for own in words for w in own)
-        return [b"".join(map(found.__getitem__, own)) for own in words]
+        parts, words = [], []
+        for data in texts:
+            text = data.decode()
+            latin = LATIN.fullmatch(text) is not None and "<|" not in text
+            parts.append(LATIN_PARTS.findall(text.lower()) if latin else [])
+            words.append([] if latin else data.split())
+        by_part = self.parts.cover(itertools.chain.from_iterable(parts))
+        by_word = self.words.cover(itertools.chain.from_iterable(words))
+        return [
+            b"".join(map(by_word.__getitem__, others) if others else map(by_part.__getitem__, own))
+            for own, others in zip(parts, words)
+        ]
 
 
 @functools.lru_cache(maxsize=2)
