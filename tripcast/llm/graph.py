@@ -49,12 +49,12 @@ def whole_groups(frames: Iterable[pd.DataFrame], keys: list[str]) -> Iterator[pd
         yield pd.concat(held, ignore_index=True)
 
 
-def bucket_links(members: DataFrame, near: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+def bucket_links(members: DataFrame, codes: DataFrame, near: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
     """Links that connect what is near within each bucket: ``node``, ``root``.
 
     ``members`` has the long columns ``table`` and ``key``, which name a
-    bucket, ``node``, and a ``code`` (long or binary); ``near`` tells for two
-    arrays of codes which rows are near. All pairs of a bucket are compared,
+    bucket, and ``node``; ``codes`` has the ``code`` (long or binary) of each
+    ``node``; ``near`` tells for two arrays of codes which rows are near. All pairs of a bucket are compared,
     but a group of near members leaves one link per member, not one per pair.
     Buckets above ``BLOCK_ROWS`` are split into blocks that meet pairwise, so
     no task holds more than two blocks of one bucket.
@@ -67,7 +67,7 @@ def bucket_links(members: DataFrame, near: Callable[[np.ndarray, np.ndarray], np
         F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
         lambda other: F.struct(F.least("own", other).alias("a"), F.greatest("own", other).alias("b")),
     )
-    dealt = members.join(sizes, bucket).withColumn("blocks", blocks).withColumn("own", own)
+    dealt = members.join(sizes, bucket).join(codes, "node").withColumn("blocks", blocks).withColumn("own", own)
     dealt = dealt.select(*bucket, "node", "code", F.explode(meet).alias("pair")).select(*bucket, "pair.a", "pair.b", "node", "code")
     keys = [*bucket, "a", "b"]
 

@@ -87,8 +87,8 @@ def simhash_components(docs: DataFrame, shingle_words: int = 4, radius: int = 4)
         F.struct(F.lit(i).cast("long").alias("table"), F.col("code").bitwiseAND(F.lit(_signed(mask))).alias("key"))
         for i, mask in enumerate(covering_masks(radius))
     ])
-    members = distinct.where("node is not null").select("node", "code", F.explode(masks).alias("m")).select("m.table", "m.key", "node", "code")
-    groups = connected_components(bucket_links(members, near))
+    members = distinct.where("node is not null").select("node", F.explode(masks).alias("m")).select("m.table", "m.key", "node")
+    groups = connected_components(bucket_links(members, distinct, near))
     named = distinct.join(groups, "node", "left").select("code", F.coalesce("component", "node").alias("component_id"))
     return coded.join(named, "code").select("doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
 
