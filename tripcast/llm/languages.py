@@ -171,6 +171,20 @@ def held_out(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == 0
 
 
+def keep_known_languages(docs: DataFrame) -> DataFrame:
+    """``docs`` in a recognised language, with ``lang`` set to it.
+
+    The languages are learned from the labels that ``docs`` has. Rows whose
+    text is null or has no letter go; if no row has a label, all others stay
+    as they are.
+    """
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = label_languages(docs, model).where(F.col("lang_pred") != UNKNOWN)
+    return found.select(*[F.col("lang_pred").alias("lang") if c == "lang" else c for c in docs.columns])
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document, learned from four fifths of the labelled ones."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")

@@ -93,6 +93,18 @@ def simhash_components(docs: DataFrame, shingle_words: int = 4, radius: int = 4)
     return coded.join(named, "code").select("doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group, the one with the smallest id.
+
+    Of repeated rows of that document one stays. Rows without an id cannot
+    stand for a group and all stay.
+    """
+    groups = simhash_components(docs, shingle_words, radius)
+    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
+    named = docs.where("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return named.select(*docs.columns).unionByName(docs.where("doc_id is null"))
+
+
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document: 4-word shingles, 4 bits."""
     return simhash_components(spark.read.parquet(f"{tables_dir}/documents.parquet"))
