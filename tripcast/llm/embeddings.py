@@ -29,12 +29,12 @@ SAMPLE_ROWS = 50_000
 ROUNDING = 1e-9
 
 
-def fit_centres(vectors: DataFrame, rows: int, seed: int) -> np.ndarray:
-    """Unit centres of spherical k-means cells for ``rows`` vectors in ``v``."""
+def fit_centres(vectors: DataFrame, size: int, rows: int, seed: int) -> np.ndarray:
+    """Unit centres of spherical k-means cells for the ``rows`` vectors of length ``size``."""
     cells = min(MOST_CELLS, max(1, rows // CELL_ROWS))
     if cells == 1:
-        return np.eye(1, vectors.select(F.size("v")).first()[0])
-    features = vectors.select(array_to_vector("v").alias("features")).sample(min(1.0, SAMPLE_ROWS / rows), seed)
+        return np.eye(1, size)
+    features = vectors.where(F.size("v") == size).select(array_to_vector("v").alias("features")).sample(min(1.0, SAMPLE_ROWS / rows), seed)
     centres = np.array(KMeans(k=cells, distanceMeasure="cosine", maxIter=10, seed=seed).fit(features).clusterCenters())
     return centres / np.linalg.norm(centres, axis=1, keepdims=True)
 
@@ -125,10 +125,11 @@ def link_vectors(vectors: DataFrame, least_cosine: float = 0.9, seed: int = 0) -
     largest = F.array_max(F.transform("v", F.abs))
     rows = rows.withColumn("largest", largest).withColumn("v", F.when(finite & (F.col("largest") > 0), F.transform("v", lambda x: x / F.col("largest"))))
     distinct = store(rows.where("v is not null").groupBy("v").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
-    number = distinct.count()
+    commonest = distinct.groupBy(F.size("v").alias("size")).agg(F.count("*").alias("rows")).orderBy(F.desc("rows"), "size").first()
     found = distinct.select("node", F.lit(0).cast("long").alias("links"), F.col("node").alias("root"))
-    if number:
-        assigned = store(assign_cells(distinct, fit_centres(distinct, number, seed), least_cosine))
+    if commonest:
+        centres = fit_centres(distinct, commonest["size"], commonest["rows"], seed)
+        assigned = store(assign_cells(distinct, centres, least_cosine))
         found = store(compare_cells(assigned, least_cosine))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select("node", "root"))
