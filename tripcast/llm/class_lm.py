@@ -82,7 +82,7 @@ def exchange_classes(pairs: np.ndarray, fixed: int, classes: int, sweeps: int =
             between[old] -= out
             between[:, old] -= into
             between[old, old] -= itself
-            left, right = between.sum(axis=1), between.sum(axis=0)
+            left, right = between.sum(axis=1) + into, between.sum(axis=0) + out
             gain = (part(between + out) - part(between)).sum(axis=1) + (part(between + into[:, None]) - part(between)).sum(axis=0)
             loop = np.diagonal(between)
             gain += part(loop + out + into + itself) - part(loop + out) - part(loop + into) + part(loop)
