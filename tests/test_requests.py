@@ -85,7 +85,28 @@ CASES = [
     '{"pickup_hour": "abc", ' + _body()[1:],
     _body(pickup_hour="abc") + "",
     _body()[:-10],
+    _body(pickup_hour="40.7\u2028"),
+    _body(pickup_hour="40.7\u2028").replace("\\u2028", "\u2028"),
+    _body(pickup_hour="40.7\u0085"),
+    _body(pickup_hour="40.7\n"),
+    _body(pickup_hour='"Infinity"'),
+    _body(pickup_hour="Infinity"),
+    _body().replace("0.0", "1e999", 1),
+    _body().replace("0.0", "-1e999", 1),
+    _body().replace("0.0", "NaN", 1),
+    _body().replace("0.0", "007", 1),
+    _body(vendor_id="a\tb").replace("\\t", "\t"),
+    _body().replace('"', "'"),
+    _body() + " x",
+    _body() + _body(),
+    _body() + "," + _body(),
+    _body() + "}",
+    " \n" + _body() + "\n ",
+    _body() + ',"after_request_body":"reached"',
+    "{}",
+    "null",
     "[1, 2]",
+    "[" + _body() + "]",
     "7",
     "",
     None,

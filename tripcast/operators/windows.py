@@ -26,9 +26,11 @@ def trailing_trip_count(df: DataFrame, minutes: int = 60, bucket_micros: int = M
     1. Count trips per distinct pickup time (map-side partial aggregation).
     2. Put each time in a bucket of ``bucket_micros`` and copy the times in
        the last window length of a bucket into the next bucket, so every
-       window lies inside one bucket; a range window per bucket then sums the
-       earlier counts. Buckets bound the window's partitions, where a window
-       without a partition key would run in one task.
+       window lies inside one bucket. Each count enters a running sum at its
+       time and leaves it a window length later, so the work per row does not
+       depend on how many trips a window holds. Buckets bound the window's
+       partitions, where a window without a partition key would run in one
+       task.
     3. Rank tied trips by id within each pickup time and join the sums back on
        the time. The rank window and the join share the hash partitioning on
        the time, so the trip table is shuffled once.
@@ -42,11 +44,16 @@ def trailing_trip_count(df: DataFrame, minutes: int = 60, bucket_micros: int = M
     own = per_time.select("_t", "_n", bucket.alias("_b"), F.lit(False).alias("_copy"))
     spill = per_time.where(F.col("_t") >= (bucket + 1) * bucket_micros - span).select(
         "_t", "_n", (bucket + 1).alias("_b"), F.lit(True).alias("_copy"))
-    w = Window.partitionBy("_b").orderBy("_t").rangeBetween(-(span - 1), -1)
+    changes = F.array(
+        F.struct((F.col("_t") + span).alias("at"), F.lit(0).alias("enters"), (-F.col("_n")).alias("change")),
+        F.struct(F.col("_t").alias("at"), F.lit(1).alias("enters"), F.col("_n").alias("change")),
+    )
+    w = Window.partitionBy("_b").orderBy("at", "enters").rowsBetween(Window.unboundedPreceding, -1)
     earlier = (
         own.unionByName(spill)
-        .withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-        .where(~F.col("_copy"))
+        .select("_b", "_t", "_copy", F.inline(changes))
+        .withColumn("_before", F.coalesce(F.sum("change").over(w), F.lit(0)))
+        .where(~F.col("_copy") & (F.col("enters") == 1))
         .select("_t", "_before")
     )
     tie = Window.partitionBy("_t").orderBy("id")

@@ -37,14 +37,16 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
         hadoop_path).isDirectory()
 
 
-def read_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet folder, or one Parquet file, as a stream of new files, oldest first.
 
     The file source watches folders; a single file is watched through its
-    folder with a filter on its name.
+    folder with a filter on its name. Without a limit a micro-batch takes all
+    files that are there.
     """
-    reader = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-              .option("latestFirst", False))
+    reader = spark.readStream.schema(schema).option("latestFirst", False)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_folder(spark, path):
         return reader.parquet(path)
     folder, name = path.rstrip("/").rsplit("/", 1)
