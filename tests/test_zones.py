@@ -37,6 +37,15 @@ def test_sample_is_without_replacement_and_exact_size(spark):
     assert spatial.sample_points(points, 60000, seed=11).count() == 50000
 
 
+def test_sample_does_not_depend_on_partitions(spark):
+    points = spark.range(20000).select((F.col("id") % 9000).cast("double").alias("lat"), F.lit(0.0).alias("lon"))
+    draws = []
+    for parts in (3, 32):
+        draws.append(sorted(r.lat for r in spatial.sample_points(points.repartition(parts), 1000, seed=11).collect()))
+        spark.catalog.clearCache()
+    assert draws[0] == draws[1] and len(set(draws[0])) > 900
+
+
 def test_fit_zones_numbers_zones_by_position(spark, small):
     points = spatial.valid_points(load_all_trips(spark, small))
     zones = spatial.fit_zones(points, k=10, seed=1).orderBy("cluster").collect()

@@ -39,8 +39,8 @@ def stack_endpoints(df: DataFrame) -> DataFrame:
 
 
 def valid_points(df: DataFrame) -> DataFrame:
-    """Endpoints with both coordinates present, as (lat, lon)."""
-    return stack_endpoints(df).where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select("lat", "lon")
+    """Endpoints with both coordinates present."""
+    return stack_endpoints(df).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
 
 
 def _oriented(a: Column, b: Column) -> tuple[Column, Column]:
@@ -108,25 +108,31 @@ def rotate_endpoints(df: DataFrame, rotation: Rotation) -> DataFrame:
 
 
 def sample_points(points: DataFrame, n: int = 500_000, seed: int = 42) -> DataFrame:
-    """Uniform sample without replacement of exactly min(n, N) points.
-
-    Every point draws a uniform key and the n smallest keys win, which makes
-    every subset of size n equally likely. To avoid sorting the whole
-    population, points are first filtered to keys below a threshold chosen so
-    that the survivors exceed n with overwhelming probability; the n smallest
-    keys overall are then the n smallest survivors. If too few survive, the
-    sort runs over the whole population, so the result is always exact.
+    """Uniform sample without replacement of exactly min(n, N) points, as (lat, lon).
+
+    Every point draws a key from a hash of the seed, its own columns and a
+    running number among exact repeats, and the n smallest keys win. The
+    sample so depends on the points alone, not on how they are partitioned.
+    To avoid sorting the whole population, only keys below a threshold are
+    sorted, chosen so that more than n survive with overwhelming probability;
+    if too few do, the sort runs over all points, so the size is always exact.
     """
-    pop = points.select("lat", "lon").where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    pop = points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     total = pop.count()
     if total <= n:
-        return pop
-    keyed = pop.withColumn("_u", F.rand(seed))
+        return pop.select("lat", "lon")
+    repeat = F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))).alias("_copy")
+    copies = pop.groupBy(*pop.columns).agg(F.count(F.lit(1)).alias("_copies")).select(*pop.columns, repeat)
+    keyed = copies.select("lat", "lon", F.xxhash64(F.lit(seed), *copies.columns).alias("_key"))
     # Expected survivors n + 10 standard deviations + a constant margin.
-    threshold = min(1.0, (n + 10.0 * math.sqrt(n) + 1000.0) / total)
-    cand = keyed.where(F.col("_u") < threshold).persist(StorageLevel.MEMORY_AND_DISK)
-    source = cand if cand.count() >= n else keyed
-    return source.orderBy("_u").limit(n).select("lat", "lon")
+    share = min(1.0, (n + 10.0 * math.sqrt(n) + 1000.0) / total)
+    threshold = int(-(2**63) + share * (2**64 - 1025))
+    drawn = keyed.where(F.col("_key") <= threshold).orderBy("_key", "lat", "lon").limit(n).select("lat", "lon")
+    drawn = drawn.persist(StorageLevel.MEMORY_AND_DISK)
+    if drawn.count() == n:
+        return drawn
+    drawn.unpersist()
+    return keyed.orderBy("_key", "lat", "lon").limit(n).select("lat", "lon")
 
 
 # Points per block of the nearest-centroid search: a block's distance matrix
@@ -191,7 +197,7 @@ POINTS_PER_PARTITION = 32_768
 
 
 def fit_zones(sample: DataFrame, k: int = 100, seed: int = 42, max_iter: int = 1000,
-              tol: float = 1e-4, init_steps: int = 10) -> DataFrame:
+              tol: float = 3e-4, init_steps: int = 10) -> DataFrame:
     """k-means zones on raw degrees, numbered by ascending (lat, lon).
 
     Spark ML's full-batch k-means runs distributed over the sampled points
