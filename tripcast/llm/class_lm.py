@@ -52,6 +52,23 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def most_frequent(counts: DataFrame, most: int) -> dict[bytes, int]:
+    """The words above some frequency, at most ``most``, from frequent to rare.
+
+    The frequency is found on a logarithmic scale of 16 steps per doubling, so
+    only the words that are wanted reach the driver.
+    """
+    level = F.floor(F.log2("n") * 16)
+    total, least = 0, None
+    for row in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        total += row["count"]
+        if total > most:
+            break
+        least = row["level"]
+    found = counts.where(level >= least).collect() if least is not None else []
+    return {bytes(r["word"]): r["n"] for r in sorted(found, key=lambda r: (-r["n"], r["word"]))}
+
+
 def exchange_classes(pairs: np.ndarray, fixed: int, classes: int, sweeps: int = 20) -> np.ndarray:
     """The class of each unit, given how often each follows each other one.
 
@@ -147,12 +164,11 @@ def score_texts(docs: DataFrame, training: DataFrame, frequent: int = 600, endin
     Both smooth with ``SMOOTHING`` and keep one place for unseen words, the
     class model in every class. A null text counts as empty; repeated rows are
     scored once each. Word counts cover the whole training corpus; the counts of the
-    ``looked_up`` most frequent words travel with the tasks, all others are
+    up to ``looked_up`` most frequent words travel with the tasks, all others are
     joined by word.
     """
     counts = store(count_words(training))
-    most = counts.orderBy(F.desc("n"), "word").limit(looked_up).collect()
-    common = {bytes(r["word"]): r["n"] for r in most}
+    common = most_frequent(counts, looked_up)
     ending = F.expr(f"substring(word, greatest(length(word) - {ENDING_BYTES - 1}, 1), {ENDING_BYTES})")
     by_ending = counts.groupBy(ending.alias("ending")).agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "ending").limit(endings).collect()
     units = Units(list(common)[:frequent], [bytes(r["ending"]) for r in by_ending])
