@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripcast.plans.workspace import workspace
 
 # Text bytes a task holds at once, so memory does not depend on batch size.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 
 
 def store(df: DataFrame) -> DataFrame:
@@ -57,9 +57,12 @@ def int_lists(parts: list[np.ndarray]) -> pa.ListArray:
 
 
 class Memo:
-    """Results per distinct word, computed many at a time and kept within a limit."""
+    """Results per distinct word, computed many at a time and kept within a limit.
 
-    def __init__(self, compute: Callable[[list], Iterable], limit: int = 300_000) -> None:
+    Python workers outlive a task, so each task clears its memos at its end.
+    """
+
+    def __init__(self, compute: Callable[[list], Iterable], limit: int = 200_000) -> None:
         self.compute, self.limit, self.found = compute, limit, {}
 
     def cover(self, words: Iterable) -> dict:
@@ -72,3 +75,6 @@ class Memo:
             ordered = list(missing)
             self.found.update(zip(ordered, self.compute(ordered)))
         return self.found
+
+    def clear(self) -> None:
+        self.found = {}

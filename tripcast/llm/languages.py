@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcast.llm.batches import Memo, text_slices
+from tripcast.llm.batches import SLICE_BYTES, Memo, text_slices
 
 UNKNOWN = "und"
 LETTER_GROUPS = 1 << 16
@@ -151,16 +151,17 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     model = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double, spans array<struct<lang: string, start: int, end: int>>")
-    def label(texts: pd.Series) -> pd.DataFrame:
-        rows = []
+    def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         own = model.value
-        texts = texts.fillna("")
-        ends = texts.str.len().cumsum() // 4_000_000
-        for _, part in texts.groupby(ends):
-            words = [WORDS.findall(t) if own.languages else [] for t in part]
-            for text, labels in zip(part, own.label(words) if any(words) else words):
-                rows.append(_spans(text, labels, own.languages) if len(labels) else ([], UNKNOWN, 0.0))
-        return pd.DataFrame({"lang_pred": [r[1] for r in rows], "score": [r[2] for r in rows], "spans": [r[0] for r in rows]})
+        for texts in batches:
+            rows = []
+            texts = texts.fillna("")
+            for _, part in texts.groupby(texts.str.len().cumsum() // SLICE_BYTES):
+                words = [WORDS.findall(t) if own.languages else [] for t in part]
+                for text, labels in zip(part, own.label(words) if any(words) else words):
+                    rows.append(_spans(text, labels, own.languages) if len(labels) else ([], UNKNOWN, 0.0))
+            yield pd.DataFrame({"lang_pred": [r[1] for r in rows], "score": [r[2] for r in rows], "spans": [r[0] for r in rows]})
+        own.memo.clear()
 
     kept = [c for c in docs.columns if c.lower() not in ("lang_pred", "score", "spans")]
     return docs.select(*kept, label("text").alias("found")).select(*kept, "found.*")

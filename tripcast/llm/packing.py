@@ -54,6 +54,8 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int) -> DataFr
                 [part.column(0).take(pa.array(rows)), pa.array(piece, pa.int32()), *(pa.array(v, pa.int64()) for v in (start, length, crc))],
                 names=["doc_id", "piece", "start", "length", "ids_crc32"],
             )
+        words.parts.clear()
+        words.words.clear()
 
     columns = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long"
     return docs.select("doc_id", "text").mapInArrow(run, columns)

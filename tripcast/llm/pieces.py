@@ -146,6 +146,7 @@ def encode_pieces(docs: DataFrame, model_path: str, decode: bool = False) -> Dat
             if decode:
                 columns.append(pa.array([codec.decode(own.tolist()) for own in ids], pa.string()))
             yield pa.RecordBatch.from_arrays(columns, names=names)
+        codec.memo.clear()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     columns = [f"doc_id {kind}", "ids array<int>", "decoded string"][: 2 + decode]
