@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -92,6 +92,10 @@ def edit_fingerprint(texts: pd.Series) -> pd.Series:
     return pd.Series(rows, dtype=object)
 
 
+def _slots(prints: pd.Series) -> np.ndarray:
+    return np.frombuffer(bytes.fromhex("".join(prints)), np.uint8).reshape(-1, SLOTS)
+
+
 def _alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     used = ((a > 0) | (b > 0)).sum(axis=1)
     return np.where(used == 0, 1.0, ((a == b) & (a > 0)).sum(axis=1) / np.maximum(used, 1))
@@ -100,8 +104,22 @@ def _alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 @F.pandas_udf(T.DoubleType())
 def likeness(one: pd.Series, other: pd.Series) -> pd.Series:
     """Share of equal slots of two fingerprints, 0 to 1; two empty texts are alike."""
-    a, b = (np.frombuffer(bytes.fromhex("".join(s)), np.uint8).reshape(-1, SLOTS) for s in (one, other))
-    return pd.Series(_alike(a, b))
+    return pd.Series(_alike(_slots(one), _slots(other)))
+
+
+@F.pandas_udf(T.ArrayType(T.LongType()))
+def band_keys(prints: pd.Series) -> pd.Series:
+    """One key per band of each fingerprint, from the band's slots.
+
+    A slot that is empty takes the value of the next one that is not, so that
+    short texts do not all share the keys of empty slots.
+    """
+    slots = _slots(prints)
+    around = np.where(np.hstack([slots, slots]) > 0, np.arange(2 * SLOTS), 2 * SLOTS - 1)
+    following = np.minimum.accumulate(around[:, ::-1], axis=1)[:, ::-1][:, :SLOTS] % SLOTS
+    filled = np.take_along_axis(slots, following, axis=1).astype(np.int64)
+    keys = filled[:, np.array(_BAND)] @ (256 ** np.arange(BAND_SLOTS))
+    return pd.Series(list(keys))
 
 
 def alike_components(prints: DataFrame, least_alike: float = 0.8) -> DataFrame:
@@ -115,12 +133,8 @@ def alike_components(prints: DataFrame, least_alike: float = 0.8) -> DataFrame:
     """
     distinct = prints.groupBy("fingerprint").agg(F.min(F.col("doc_id").cast("long")).alias("node"))
 
-    def sample(slots: list[int]) -> Column:
-        return F.concat(*[F.substring("fingerprint", 2 * slot + 1, 2) for slot in slots])
-
-    bands = F.array(*[F.struct(F.lit(i).cast("long").alias("table"), sample(slots).alias("part")) for i, slots in enumerate(_BAND)])
-    members = distinct.where("node is not null").select("node", F.explode(bands).alias("b"))
-    members = members.select(F.col("b.table").alias("table"), F.xxhash64("b.part").alias("key"), "node")
+    members = distinct.where("node is not null").select("node", F.posexplode(band_keys("fingerprint")).alias("table", "key"))
+    members = members.select(F.col("table").cast("long").alias("table"), "key", "node")
     codes = distinct.select("node", F.unhex("fingerprint").alias("code"))
     links = bucket_links(members, codes, lambda a, b: _alike(a, b) >= least_alike)
     groups = connected_components(links)
