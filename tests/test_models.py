@@ -7,6 +7,7 @@ load the saved run, as the jobs themselves do.
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 import pytest
 from pyspark.ml.regression import GBTRegressionModel
@@ -16,6 +17,7 @@ from tripcast.operators import model as booster
 from tripcast.plans import models, streams
 from tripcast.plans.features import BASE_FEATURES
 from tripcast.plans.trip_reports import feature_model
+from tripcast.plans.workspace import saved_folder
 from tripcast.sources.tables import read_table
 
 
@@ -75,9 +77,19 @@ def test_model_beats_the_constant_and_logs_its_curve(spark, small, run):
     assert train_drops >= 0.9 * (len(curve) - 1)
 
 
+def test_patience_ends_the_search_before_a_later_dip():
+    curve = [2.0 - 0.01 * i for i in range(31)] + [1.9] * 169 + [0.5]
+    for patience in (50, 100):
+        ends = [n for n in range(1, len(curve) + 1) if booster.best_round(curve[:n], patience)[1]]
+        assert ends[0] == 31 + patience
+        assert booster.best_round(curve, patience) == (31, True)
+    assert booster.best_round(curve[:100], 100) == (31, False)
+
+
 def test_saved_model_has_best_round_and_counts_splits(spark, small, run):
     model = run.load_model()
-    assert model.getNumTrees == run.best_iteration
+    assert model.getNumTrees == 1 + run.best_iteration  # the first tree is the mean label
+    assert model.treeWeights == [1.0] + [models.PIPELINE_SPEC.params.eta] * run.best_iteration
     counts = models.feature_split_counts_report(spark, small).collect()
     assert sorted(r.feature for r in counts) == sorted(BASE_FEATURES)
     internal = sum((t.numNodes - 1) // 2 for t in model.trees)
@@ -187,15 +199,38 @@ def test_odd_trips_are_scored_not_dropped(spark, small, odd, run):
 def test_train_and_score_leaves_its_artefacts(spark, small):
     import os
 
-    from tripcast.plans.workspace import run_folder
-
     models.train_and_score_report(spark, small)
-    local = {name: run_folder(spark, small, name).replace("file:", "")
-             for name in ("base_features", "feature_model", "duration_model")}
-    assert os.path.isdir(f"{local['base_features']}/train") and os.path.isdir(f"{local['base_features']}/test")
+    local = {name: saved_folder(spark, small, name)[0].replace("file:", "") for name in ("feature_model", "duration_model")}
+    features = models.base_feature_folder(spark, small).replace("file:", "")
+    assert os.path.isdir(f"{features}/train") and os.path.isdir(f"{features}/test")
     assert os.path.isdir(f"{local['feature_model']}/model")
     for part in ("model", "metrics", "curve", "predictions"):
         assert os.path.isdir(f"{local['duration_model']}/{part}")
     files = os.listdir(f"{local['duration_model']}/predictions")
     assert any(f.endswith(".csv.gz") for f in files)
     assert GBTRegressionModel.load(f"{local['duration_model']}/model").getNumTrees >= 1
+
+
+def test_jobs_follow_replaced_tables(spark, small, tmp_path, monkeypatch):
+    # A few rounds are enough to see which rows the jobs read.
+    spec = replace(models.PIPELINE_SPEC, params=replace(models.PIPELINE_SPEC.params, rounds=3))
+    monkeypatch.setattr(models, "PIPELINE_SPEC", spec)
+    train, test = read_table(spark, small, "train_trips"), read_table(spark, small, "test_trips")
+    train.write.parquet(f"{tmp_path}/train_trips.parquet")
+    test.limit(50).write.parquet(f"{tmp_path}/test_trips.parquet")
+    tables = str(tmp_path)
+    assert models.train_and_score_report(spark, tables).count() == 50
+    first = models.train(spark, tables, spec)
+    test.limit(80).write.mode("overwrite").parquet(f"{tmp_path}/test_trips.parquet")
+    rows = {r["set"]: r["n_rows"] for r in models.prediction_diagnostics_report(spark, tables).collect()}
+    assert rows["test"] == 80
+    assert models.train(spark, tables, spec).folder == first.folder  # scoring keeps the saved model
+    assert models.train_and_score_report(spark, tables).count() == 80
+    assert models.train(spark, tables, spec).folder != first.folder
+
+
+def test_prediction_file_keeps_ids_as_they_are(spark, tmp_path):
+    # Made-up ids with spaces, quotes and line breaks.
+    rows = [(" id 1 ", 1.5), ('a"b,c', 2.0), ("two\nlines", 3.0), ("id2", 4.0)]
+    models.write_predictions(spark.createDataFrame(rows, models.PREDICTION_SCHEMA), f"{tmp_path}/out")
+    assert sorted(tuple(r) for r in models.read_predictions(spark, f"{tmp_path}/out").collect()) == sorted(rows)

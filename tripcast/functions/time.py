@@ -65,8 +65,3 @@ def nearest_hour(ts: Column) -> Column:
     gives 02:00. Integer arithmetic keeps sub-second parts exact.
     """
     return micros_to_ntz(nearest_hour_micros(epoch_micros(ts)))
-
-
-def floor_hour(ts: Column) -> Column:
-    """The wall-clock hour that contains ``ts``, as ``TIMESTAMP_NTZ``."""
-    return micros_to_ntz(floor_hour_micros(epoch_micros(ts)))

@@ -1,21 +1,19 @@
 """Hold-out split, feature assembly, boosted-tree training, scoring and evaluation.
 
-Training uses Spark ML's ``GBTRegressor``: executors compute split statistics
-and the driver picks splits, one distributed pass per tree level. Early
-stopping with a patience of many rounds is not built into Spark, so it is done
-from the validation curve (``evaluateEachIteration``): fit enough rounds to
-see ``patience`` rounds past the best one, then refit exactly to the best
-round. Tree i is seeded with ``seed + i`` in Spark, so the refit reproduces the
-first rounds tree for tree.
+Training grows one tree per round on the executors with Spark ML and shrinks
+every tree alike, starting from the mean label. Both folds are evaluated after
+each round, so training ends as soon as the validation error has not improved
+for the given number of rounds. The saved model is a Spark ML boosted-tree
+model of the rounds up to the best one.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import asdict, dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,13 +26,9 @@ MISSING = -999.0
 class BoosterParams:
     """Boosted-tree settings in the usual gradient-boosting vocabulary.
 
-    ``eta`` is the shrinkage per round. Spark fits each tree to twice the
-    residual under squared error, so its step size is ``eta / 2``.
-    ``colsample_bytree`` becomes Spark's per-node feature subset fraction.
-    Spark has no L2 leaf penalty; ``reg_lambda`` is kept for the record only.
-    Node ids are not cached: the per-round predictions are still checkpointed
-    every 10 rounds (keeping the lineage of long runs short), and skipping the
-    node-id cache saves a write per round without changing the trees.
+    ``eta`` is the shrinkage per round. ``colsample_bytree`` becomes Spark's
+    per-node feature subset fraction. Spark has no L2 leaf penalty;
+    ``reg_lambda`` is kept for the record only.
     """
 
     eta: float = 0.5
@@ -48,13 +42,13 @@ class BoosterParams:
     seed: int = 42
     max_bins: int = 128
 
-    def regressor(self, rounds: int) -> GBTRegressor:
-        return GBTRegressor(
-            featuresCol="features", labelCol="label", predictionCol="prediction",
-            lossType="squared", maxIter=rounds, stepSize=self.eta / 2.0, maxDepth=self.max_depth,
-            minInstancesPerNode=self.min_child_weight, subsamplingRate=self.subsample,
-            featureSubsetStrategy=str(self.colsample_bytree), maxBins=self.max_bins, seed=self.seed,
-            cacheNodeIds=False, checkpointInterval=10, maxMemoryInMB=512,
+    def tree(self, number: int) -> RandomForestRegressor:
+        """One tree on what the rounds before left of the label."""
+        return RandomForestRegressor(
+            featuresCol="features", labelCol="rest", predictionCol="step", numTrees=1, bootstrap=False,
+            maxDepth=self.max_depth, minInstancesPerNode=self.min_child_weight, subsamplingRate=self.subsample,
+            featureSubsetStrategy=str(self.colsample_bytree), maxBins=self.max_bins, seed=self.seed + number,
+            cacheNodeIds=False, maxMemoryInMB=512,
         )
 
     def as_dict(self) -> dict:
@@ -101,38 +95,70 @@ class TrainedBooster:
     curve: list[tuple[int, float, float]]
 
 
-def _rmse_curve(model: GBTRegressionModel, data: DataFrame) -> list[float]:
-    return [math.sqrt(mse) for mse in model.evaluateEachIteration(data, "squared")]
+def best_round(errors: list[float], patience: int) -> tuple[int, bool]:
+    """The 1-based round with the lowest error so far, and whether patience has run out.
+
+    Patience runs out at the first round that comes ``patience`` rounds after
+    the best one before it; later errors would not be looked at.
+    """
+    best = 0
+    for i, error in enumerate(errors):
+        if error < errors[best]:
+            best = i
+        elif i - best >= patience:
+            return best + 1, True
+    return best + 1, False
+
+
+def boosted_model(spark: SparkSession, trees: list, weights: list[float]) -> GBTRegressionModel:
+    """Trees and their weights as one Spark ML boosted-tree model."""
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    own = gateway.new_array(jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, len(trees))
+    shares = gateway.new_array(jvm.double, len(trees))
+    for i, (tree, weight) in enumerate(zip(trees, weights)):
+        own[i], shares[i] = tree._java_obj, weight
+    uid = jvm.org.apache.spark.ml.util.Identifiable.randomUID("gbtr")
+    return GBTRegressionModel(jvm.org.apache.spark.ml.regression.GBTRegressionModel(uid, own, shares))
+
+
+# Rounds after which the running predictions are written to the checkpoint folder.
+CHECKPOINT_ROUNDS = 10
+ROWS_PER_PARTITION = 20_000
 
 
 def fit_booster(train: DataFrame, valid: DataFrame, features: list[str],
-                params: BoosterParams = PIPELINE_PARAMS, refit: bool = True) -> TrainedBooster:
+                params: BoosterParams = PIPELINE_PARAMS) -> TrainedBooster:
     """Boosted trees on log duration with early stopping on the validation fold.
 
     ``train`` and ``valid`` are assembled frames with a non-null label, cached
-    by the caller (several fits may share them). The first fit runs
-    ``early_stopping + 20`` rounds; while the best validation round is less
-    than ``early_stopping`` rounds from the end, the fit is redone with at
-    least twice the rounds (up to ``rounds``). The best round is the earliest
-    with the lowest validation RMSE; with ``refit`` the returned model has
-    exactly that many trees, otherwise it is the longest model fitted.
+    by the caller (several fits may share them). Round r adds ``eta`` times a
+    tree grown on the residuals; training ends after ``early_stopping`` rounds
+    without a lower validation RMSE, or after ``rounds``. The best round is the
+    earliest with the lowest one, and the model holds the rounds up to it,
+    behind a first tree that is the mean label.
     """
-    patience = params.early_stopping
-    fitted_rounds = min(params.rounds, patience + 20)
-    while True:
-        model = params.regressor(fitted_rounds).fit(train)
-        valid_curve = _rmse_curve(model, valid)
-        best = min(range(len(valid_curve)), key=lambda i: (valid_curve[i], i))
-        last = min(best + patience, params.rounds - 1)
-        if last < len(valid_curve) or fitted_rounds >= params.rounds:
-            break
-        fitted_rounds = min(params.rounds, max(2 * fitted_rounds, last + 1))
-    last = min(last, len(valid_curve) - 1)
-    train_curve = _rmse_curve(model, train)
-    curve = [(i + 1, train_curve[i], valid_curve[i]) for i in range(last + 1)]
-    if refit and best + 1 < len(valid_curve):
-        model = params.regressor(best + 1).fit(train)
-    return TrainedBooster(model, features, best + 1, valid_curve[best], curve)
+    spark = train.sparkSession
+    mean = DecisionTreeRegressor(labelCol="label", maxDepth=0).fit(train)
+    start = float(mean.predict(train.first()["features"]))
+    both = train.withColumn("held", F.lit(False)).unionByName(valid.withColumn("held", F.lit(True)), allowMissingColumns=True)
+    both = both.coalesce(1 + both.count() // ROWS_PER_PARTITION)  # many rounds over few rows cost mostly task starts
+    state = both.select("held", "features", "label", (F.col("label") - F.lit(start)).alias("rest")).persist(StorageLevel.MEMORY_AND_DISK)
+    error = F.sqrt(F.avg(F.col("rest") * F.col("rest")))
+    trees, curve, best, stopped = [mean], [], 0, False
+    while not stopped and len(curve) < params.rounds:
+        forest = params.tree(len(trees)).fit(state.where(~F.col("held")))
+        trees.append(forest.trees[0])
+        left = forest.transform(state).select("held", "features", "label", (F.col("rest") - F.lit(params.eta) * F.col("step")).alias("rest"))
+        left = left.checkpoint(eager=False) if len(trees) % CHECKPOINT_ROUNDS == 0 else left
+        left = left.persist(StorageLevel.MEMORY_AND_DISK)
+        errors = {r["held"]: r["rmse"] for r in left.groupBy("held").agg(error.alias("rmse")).collect()}
+        state.unpersist()
+        state = left
+        curve.append((len(curve) + 1, errors[False], errors[True]))
+        best, stopped = best_round([e for _, _, e in curve], params.early_stopping)
+    state.unpersist()
+    model = boosted_model(spark, trees[: best + 1], [1.0] + [params.eta] * best)
+    return TrainedBooster(model, features, best, curve[best - 1][2], curve)
 
 
 def predict_log(model: GBTRegressionModel, assembled: DataFrame) -> DataFrame:
@@ -149,11 +175,6 @@ def to_seconds(log_prediction, inverse: str = "expm1"):
     raise ValueError(f"unknown inverse {inverse!r}")
 
 
-def rmse(df: DataFrame, prediction: str = "log_prediction", label: str = "label") -> DataFrame:
-    """Root mean squared error in log space, one row."""
-    return df.agg(F.sqrt(F.avg(F.pow(F.col(prediction) - F.col(label), 2))).alias("rmsle"))
-
-
 def split_counts(spark: SparkSession, model_path: str, features: list[str]) -> DataFrame:
     """Internal nodes per feature over all trees of a saved boosted-tree model.
 

@@ -181,15 +181,6 @@ def assign_zones(df: DataFrame, centroids: list[tuple[int, float, float]]) -> Da
     )
 
 
-def centroid_list(centroids: DataFrame) -> list[tuple[int, float, float]]:
-    """A centroid table (cluster, lat, lon) as a driver-side list.
-
-    The table has one row per zone, so its size is the parameter k.
-    """
-    return [(int(r["cluster"]), float(r["lat"]), float(r["lon"]))
-            for r in centroids.select("cluster", "lat", "lon").orderBy("cluster").collect()]
-
-
 # Sample points per k-means partition. The sample is bounded, so its
 # partition count follows from its size alone and the fit does not depend on
 # the cluster's size.

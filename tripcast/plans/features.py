@@ -14,12 +14,12 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast.functions.time import epoch_micros, floor_hour_micros, nearest_hour_micros
 from tripcast.operators import aggregates, calendar, geometry, joins, prepare, spatial, windows
+from tripcast.plans.workspace import cut_lineage
 from tripcast.sources.tables import combine_splits
 
 # The 25 base features in model input order.
@@ -46,11 +46,15 @@ FEATURE_SETS = {"base": BASE_FEATURES, "full": FULL_FEATURES, "full_routes": FUL
 
 @dataclass
 class FeatureModel:
-    """Fitted feature state: origin, rotation and zone centroids."""
+    """Fitted feature state: origin, rotation and zones (cluster, lat, lon, sample points)."""
 
     origin_micros: int | None
     rotation: spatial.Rotation
-    centroids: list[tuple[int, float, float]] = field(default_factory=list)
+    zones: list[tuple[int, float, float, int]] = field(default_factory=list)
+
+    @property
+    def centroids(self) -> list[tuple[int, float, float]]:
+        return [(c, lat, lon) for c, lat, lon, _ in self.zones]
 
     @classmethod
     def fit(cls, train: DataFrame, test: DataFrame, k: int = 100, seed: int = 42,
@@ -61,10 +65,7 @@ class FeatureModel:
         rotation = spatial.Rotation.from_row(spatial.fit_rotation(both).first())
         sample = spatial.sample_points(spatial.valid_points(both), sample_size, seed)
         zones = spatial.fit_zones(sample, k=k, seed=seed)
-        return cls(origin, rotation, spatial.centroid_list(zones))
-
-    def centroid_table(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame(self.centroids, "cluster int, lat double, lon double")
+        return cls(origin, rotation, [tuple(z) for z in zones.orderBy("cluster").collect()])
 
     # Persistence: one JSON document written and read through Spark, so the
     # model can live on any file system the cluster uses.
@@ -73,14 +74,14 @@ class FeatureModel:
         return json.dumps({
             "origin_micros": self.origin_micros,
             "rotation": [r.mean_lat, r.mean_lon, r.axis0_lat, r.axis0_lon, r.axis1_lat, r.axis1_lon],
-            "centroids": [list(c) for c in self.centroids],
+            "zones": [list(z) for z in self.zones],
         })
 
     @classmethod
     def from_json(cls, text: str) -> "FeatureModel":
         d = json.loads(text)
         return cls(d["origin_micros"], spatial.Rotation(*d["rotation"]),
-                   [(int(c), float(a), float(b)) for c, a, b in d["centroids"]])
+                   [(int(c), float(a), float(b), int(n)) for c, a, b, n in d["zones"]])
 
     def save(self, spark: SparkSession, path: str) -> None:
         spark.createDataFrame([(self.to_json(),)], "model string").coalesce(1) \
@@ -112,18 +113,18 @@ class FeatureModel:
         return out.select(*keep, *BASE_FEATURES, label.alias("trip_duration"))
 
 
-def full_features(model: FeatureModel, trips: DataFrame, fit_rows: DataFrame | None = None,
+def full_features(model: FeatureModel, trips: DataFrame, fit_on: Column | None = None,
                   routes: DataFrame | None = None, min_count: int = 100) -> DataFrame:
     """The 56 full features (59 with routes) for every trip, keeping every row.
 
-    ``trips`` is the combined table of all splits; ``fit_rows`` the labelled
+    ``trips`` is the combined table of all splits; ``fit_on`` says which
     rows the target statistics are fitted on (default: the train split). The
     trailing count and zone flows use all trips, as the features describe
-    traffic regardless of labels. The enriched table is persisted because the
-    statistics, windows and final joins all read it.
+    traffic regardless of labels. The enriched table is written to the checkpoint
+    folder once, because the statistics, windows and final joins all read it.
     """
-    enriched = model.enrich(trips).persist(StorageLevel.MEMORY_AND_DISK)
-    fit = enriched.where(F.col("split") == "train") if fit_rows is None else model.enrich(fit_rows)
+    enriched = cut_lineage(model.enrich(trips))
+    fit = enriched.where(F.col("split") == "train" if fit_on is None else fit_on)
     means = aggregates.target_means(fit)
     stats = aggregates.supported_group_stats(fit, min_count)
     out = joins.join_target_means(enriched, means)

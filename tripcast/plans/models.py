@@ -15,6 +15,7 @@ fitted parameters: three small feature fits and the tree ensemble.
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import json
 import random
@@ -32,7 +33,7 @@ from tripcast.operators import aggregates, model as booster
 from tripcast.operators.requests import validate_requests
 from tripcast.plans.features import BASE_FEATURES, FEATURE_SETS, full_features
 from tripcast.plans.trip_reports import feature_model
-from tripcast.plans.workspace import exists, mark_done, run_folder
+from tripcast.plans.workspace import cut_lineage, mark_saved, run_folder, saved_folder, tables_version
 from tripcast.sources import schemas
 from tripcast.sources.tables import combine_splits, load_trips, read_table
 
@@ -41,28 +42,24 @@ NOTEBOOK_SEED = 1987
 
 
 # ------------------------------------------------------------ feature tables
-def write_base_features(spark: SparkSession, tables_dir: str) -> str:
-    """Fit (or load) the feature model and write the base features per split.
+def base_feature_folder(spark: SparkSession, tables_dir: str, refit: bool = False) -> str:
+    """The folder with the base features of the present tables, written if it is missing.
 
     ``<folder>/train`` holds the train rows with ``trip_duration``,
-    ``<folder>/test`` the test rows without it; both are overwritten.
-    Returns the folder.
+    ``<folder>/test`` the test rows without it. The features come from the
+    saved feature model; with ``refit`` from one fitted on these tables.
     """
-    model = feature_model(spark, tables_dir)
-    folder = run_folder(spark, tables_dir, "base_features")
-    train, test = load_trips(spark, tables_dir)
-    model.base_features(train).drop("split").write.mode("overwrite").parquet(f"{folder}/train")
-    model.base_features(test).drop("split", "trip_duration").write.mode("overwrite").parquet(f"{folder}/test")
-    mark_done(spark, folder)
+    model = feature_model(spark, tables_dir, refit)
+    fit = hashlib.sha1(model.to_json().encode()).hexdigest()[:16]
+    folder, saved = saved_folder(spark, tables_dir, f"base_features/{fit}", refit=True)
+    if not saved:
+        train, test = load_trips(spark, tables_dir)
+        model.base_features(train).drop("split").write.mode("overwrite").parquet(f"{folder}/train")
+        model.base_features(test).drop("split", "trip_duration").write.mode("overwrite").parquet(f"{folder}/test")
+        mark_saved(spark, folder)
     return folder
 
 
-def base_feature_folder(spark: SparkSession, tables_dir: str) -> str:
-    """The written base feature folder, writing it first if it is missing."""
-    folder = run_folder(spark, tables_dir, "base_features")
-    return folder if exists(spark, folder) else write_base_features(spark, tables_dir)
-
-
 def read_base_features(spark: SparkSession, folder: str) -> DataFrame:
     """Both splits of a base feature folder, read with the declared schema."""
     train = spark.read.schema(schemas.BASE_FEATURE_TABLE).parquet(f"{folder}/train")
@@ -79,22 +76,39 @@ def combine_features(train: DataFrame, test: DataFrame) -> DataFrame:
 
 def build_base_features_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw trips to the 25 base features with one fit shared by both splits."""
-    return read_base_features(spark, write_base_features(spark, tables_dir))
+    return read_base_features(spark, base_feature_folder(spark, tables_dir, refit=True))
 
 
-def build_full_features_report(spark: SparkSession, tables_dir: str, routes: bool = False) -> DataFrame:
-    """The 56 full features (59 with routes) of every trip, written per split.
+def full_feature_folder(spark: SparkSession, tables_dir: str, routes: bool = False, holdout_seed: int | None = None) -> str:
+    """The folder with the full features of the present tables, by split, written if it is missing.
 
-    Target means and group statistics are fitted on all labelled trips; the
-    trailing count and zone flows use the trips of both splits. Training jobs
-    that hold out a fold fit those statistics on their training fold instead.
+    The trailing count and zone flows use the trips of both splits. Target
+    means and group statistics are fitted on all labelled trips, or with a
+    ``holdout_seed`` on the training fold of that hold-out alone, so that no
+    validation label leaks into a feature.
     """
-    route_table = read_table(spark, tables_dir, "trip_routes") if routes else None
-    trips = combine_splits(*load_trips(spark, tables_dir))
-    out = full_features(feature_model(spark, tables_dir), trips, routes=route_table)
-    folder = run_folder(spark, tables_dir, "full_features_routes" if routes else "full_features")
-    out.write.mode("overwrite").partitionBy("split").parquet(folder)
-    return spark.read.parquet(folder).select(*out.columns)
+    name = "full_features" + ("_routes" if routes else "") + (f"_fold{holdout_seed}" if holdout_seed is not None else "")
+    folder, saved = saved_folder(spark, tables_dir, name, refit=True)
+    if not saved:
+        fit_on = F.col("split") == "train"
+        if holdout_seed is not None:
+            fit_on = fit_on & (booster.holdout_fold(F.col("id"), seed=holdout_seed) == "train")
+        route_table = read_table(spark, tables_dir, "trip_routes") if routes else None
+        trips = combine_splits(*load_trips(spark, tables_dir))
+        features = full_features(feature_model(spark, tables_dir, refit=True), trips, fit_on, route_table)
+        features.write.mode("overwrite").partitionBy("split").parquet(f"{folder}/trips")
+        mark_saved(spark, folder)
+    return folder
+
+
+def read_full_features(spark: SparkSession, folder: str, routes: bool = False) -> DataFrame:
+    names = FEATURE_SETS["full_routes" if routes else "full"]
+    return spark.read.parquet(f"{folder}/trips").select("id", "split", *names, "trip_duration")
+
+
+def build_full_features_report(spark: SparkSession, tables_dir: str, routes: bool = False) -> DataFrame:
+    """The 56 full features (59 with routes) of every trip, written per split."""
+    return read_full_features(spark, full_feature_folder(spark, tables_dir, routes), routes)
 
 
 # ------------------------------------------------------------- hold-out split
@@ -129,26 +143,18 @@ ROUTES_SPEC = TrainingSpec("notebook_model_routes", feature_set="full_routes", h
                            params=booster.NOTEBOOK_PARAMS)
 
 
-def training_frame(spark: SparkSession, tables_dir: str, spec: TrainingSpec) -> DataFrame:
-    """Labelled rows with ``fold``, the feature columns and the label, assembled.
-
-    Base features are read from the written feature table. The full features
-    are computed from the raw trips, with the target statistics fitted on the
-    training fold only, so no validation label leaks into a feature.
-    """
-    features = FEATURE_SETS[spec.feature_set]
+def feature_rows(spark: SparkSession, tables_dir: str, spec: TrainingSpec, refit: bool = False) -> DataFrame:
+    """The written feature table that a training job reads: all rows of both splits."""
     if spec.feature_set == "base":
-        rows = read_base_features(spark, base_feature_folder(spark, tables_dir)).where(F.col("split") == "train")
-        rows = booster.holdout_split(rows, seed=spec.holdout_seed)
-    else:
-        train, test = load_trips(spark, tables_dir)
-        train = booster.holdout_split(train, seed=spec.holdout_seed)
-        fit_rows = train.where(F.col("fold") == "train").drop("fold")
-        routes = read_table(spark, tables_dir, "trip_routes") if spec.feature_set == "full_routes" else None
-        rows = full_features(feature_model(spark, tables_dir), combine_splits(train.drop("fold"), test),
-                             fit_rows=fit_rows, routes=routes).where(F.col("split") == "train")
-        rows = booster.holdout_split(rows, seed=spec.holdout_seed)
-    return booster.assemble(rows, features)
+        return read_base_features(spark, base_feature_folder(spark, tables_dir, refit))
+    routes = spec.feature_set == "full_routes"
+    return read_full_features(spark, full_feature_folder(spark, tables_dir, routes, spec.holdout_seed), routes)
+
+
+def training_frame(spark: SparkSession, tables_dir: str, spec: TrainingSpec) -> DataFrame:
+    """Train rows with ``fold``, the feature columns and the label, assembled."""
+    rows = feature_rows(spark, tables_dir, spec, refit=True).where(F.col("split") == "train")
+    return booster.assemble(booster.holdout_split(rows, seed=spec.holdout_seed), FEATURE_SETS[spec.feature_set])
 
 
 @dataclass
@@ -178,7 +184,7 @@ def _save_run(spark: SparkSession, folder: str, trained: booster.TrainedBooster,
         .write.mode("overwrite").text(f"{folder}/metrics")
     spark.createDataFrame(trained.curve, "round int, train_rmse double, valid_rmse double") \
         .coalesce(1).write.mode("overwrite").parquet(f"{folder}/curve")
-    mark_done(spark, folder)
+    mark_saved(spark, folder)
 
 
 def _load_run(spark: SparkSession, folder: str) -> TrainedRun:
@@ -187,10 +193,13 @@ def _load_run(spark: SparkSession, folder: str) -> TrainedRun:
 
 
 def train(spark: SparkSession, tables_dir: str, spec: TrainingSpec = PIPELINE_SPEC,
-          retrain: bool = False) -> TrainedRun:
-    """Train and save the model of ``spec``, or load the saved run."""
-    folder = run_folder(spark, tables_dir, spec.name)
-    if exists(spark, folder) and not retrain:
+          refit: bool = False) -> TrainedRun:
+    """The saved run of ``spec``, trained and saved first if there is none.
+
+    With ``refit`` a run on earlier contents of the tables does not count.
+    """
+    folder, saved = saved_folder(spark, tables_dir, spec.name, refit)
+    if saved:
         return _load_run(spark, folder)
     data = training_frame(spark, tables_dir, spec).where(F.col("label").isNotNull())
     data = data.select("id", "fold", "features", "label").persist(StorageLevel.MEMORY_AND_DISK)
@@ -209,12 +218,12 @@ def _metrics_frame(spark: SparkSession, run: TrainedRun) -> DataFrame:
 
 def train_duration_model_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best round and hold-out RMSLE of the pipeline's boosted-tree model."""
-    return _metrics_frame(spark, train(spark, tables_dir, PIPELINE_SPEC))
+    return _metrics_frame(spark, train(spark, tables_dir, PIPELINE_SPEC, refit=True))
 
 
 def train_notebook_model_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best round and hold-out RMSLE of the notebook's model on the 56 full features."""
-    return _metrics_frame(spark, train(spark, tables_dir, NOTEBOOK_SPEC))
+    return _metrics_frame(spark, train(spark, tables_dir, NOTEBOOK_SPEC, refit=True))
 
 
 def train_full_routes_model_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -223,12 +232,12 @@ def train_full_routes_model_report(spark: SparkSession, tables_dir: str) -> Data
     Same hold-out and settings as the 56-feature notebook model, so the two
     scores measure what the route estimates add.
     """
-    return _metrics_frame(spark, train(spark, tables_dir, ROUTES_SPEC))
+    return _metrics_frame(spark, train(spark, tables_dir, ROUTES_SPEC, refit=True))
 
 
 def learning_curve_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train and validation RMSE after each round, the best round marked."""
-    run = train(spark, tables_dir, PIPELINE_SPEC)
+    run = train(spark, tables_dir, PIPELINE_SPEC, refit=True)
     curve = spark.read.parquet(f"{run.folder}/curve")
     return curve.select("round", "train_rmse", "valid_rmse",
                         (F.col("round") == F.lit(run.best_iteration)).alias("is_best"))
@@ -299,6 +308,7 @@ def prediction_distribution_report(spark: SparkSession, tables_dir: str, bins: i
     valid, test = _scored_folds(spark, tables_dir)
     both = valid.select(F.lit("valid").alias("set"), "log_prediction").unionByName(
         test.select(F.lit("test").alias("set"), "log_prediction"))
+    both = cut_lineage(both)  # the bounds and the counts both read the scores
     return aggregates.equal_width_histogram(both, "log_prediction", bins, group="set")
 
 
@@ -334,16 +344,18 @@ def score_trips(spark: SparkSession, tables_dir: str, trips: DataFrame, run: Tra
 
 
 PREDICTION_SCHEMA = "id string, trip_duration double"
+# Ids come back as they were written, spaces and line breaks included.
+CSV_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
 
 
 def write_predictions(predictions: DataFrame, path: str) -> None:
     """(id, trip_duration) as gzip-compressed CSV with a header, overwriting."""
     predictions.select("id", "trip_duration").write.mode("overwrite") \
-        .option("header", True).option("compression", "gzip").csv(path)
+        .options(header=True, compression="gzip", **CSV_TEXT).csv(path)
 
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(PREDICTION_SCHEMA).option("header", True).csv(path)
+    return spark.read.schema(PREDICTION_SCHEMA).options(header=True, multiLine=True, **CSV_TEXT).csv(path)
 
 
 def score_test_trips_report(spark: SparkSession, tables_dir: str, inverse: str = "expm1") -> DataFrame:
@@ -358,27 +370,14 @@ def score_test_trips_report(spark: SparkSession, tables_dir: str, inverse: str =
 def train_and_score_report(spark: SparkSession, tables_dir: str, feature_set: str = "base") -> DataFrame:
     """Raw trips to features, a trained model, metrics and test predictions in one job.
 
-    The base set reads the feature table the job writes; the full sets compute
-    features from the raw trips with target statistics fitted on the training
-    fold only. The prediction file is written beside the model.
+    The job reads the feature table that it writes; the target statistics of
+    the full sets are fitted on the training fold only. The prediction file is
+    written beside the model.
     """
-    if feature_set == "base":
-        base_feature_folder(spark, tables_dir)
-        spec = PIPELINE_SPEC
-    else:
-        spec = TrainingSpec(f"duration_model_{feature_set}", feature_set=feature_set)
-    run = train(spark, tables_dir, spec)
-    model = run.load_model()
-    if feature_set == "base":
-        test = read_base_features(spark, base_feature_folder(spark, tables_dir)).where(F.col("split") == "test")
-    else:
-        train_rows, test_rows = load_trips(spark, tables_dir)
-        train_rows = booster.holdout_split(train_rows, seed=spec.holdout_seed)
-        fit_rows = train_rows.where(F.col("fold") == "train").drop("fold")
-        routes = read_table(spark, tables_dir, "trip_routes") if feature_set == "full_routes" else None
-        test = full_features(feature_model(spark, tables_dir), combine_splits(train_rows.drop("fold"), test_rows),
-                             fit_rows=fit_rows, routes=routes).where(F.col("split") == "test")
-    scored = score_features(model, test, run.features, ["id"])
+    spec = PIPELINE_SPEC if feature_set == "base" else TrainingSpec(f"duration_model_{feature_set}", feature_set=feature_set)
+    run = train(spark, tables_dir, spec, refit=True)
+    test = feature_rows(spark, tables_dir, spec, refit=True).where(F.col("split") == "test")
+    scored = score_features(run.load_model(), test, run.features, ["id"])
     path = f"{run.folder}/predictions"
     write_predictions(scored.select("id", F.col("prediction").alias("trip_duration")), path)
     return read_predictions(spark, path)
@@ -452,7 +451,7 @@ def hyperparameter_search(spark: SparkSession, tables_dir: str, trials: int = 2,
     Each finished trial is written to its own folder of the trial table, so a
     restarted search skips finished trials and never rewrites them.
     """
-    folder = run_folder(spark, tables_dir, f"hyperparameter_search_seed{seed}")
+    folder = run_folder(spark, tables_dir, f"hyperparameter_search_seed{seed}/{tables_version(spark, tables_dir)}")
     points = draw_grid_points(trials, seed)
     done = _finished(spark, f"{folder}/trials", TRIAL_SCHEMA, "trial_id")
     data = training_frame(spark, tables_dir, PIPELINE_SPEC).where(F.col("label").isNotNull())
@@ -463,7 +462,7 @@ def hyperparameter_search(spark: SparkSession, tables_dir: str, trials: int = 2,
     def run_one(job: tuple[int, dict]) -> None:
         trial_id, point = job
         params = replace(booster.PIPELINE_PARAMS, rounds=SEARCH_ROUNDS, early_stopping=SEARCH_PATIENCE, **point)
-        fitted = booster.fit_booster(tr, va, BASE_FEATURES, params, refit=False)
+        fitted = booster.fit_booster(tr, va, BASE_FEATURES, params)
         row = (trial_id, point["eta"], point["max_depth"], point["min_child_weight"], point["subsample"],
                point["colsample_bytree"], point["reg_lambda"], fitted.best_iteration, fitted.best_score)
         spark.createDataFrame([row], TRIAL_SCHEMA).drop("trial_id").coalesce(1) \
@@ -478,19 +477,22 @@ def hyperparameter_search(spark: SparkSession, tables_dir: str, trials: int = 2,
         .select(*[c.split()[0] for c in TRIAL_SCHEMA.split(", ")])
 
 
-def drop_one_ablation(spark: SparkSession, tables_dir: str, parallelism: int = 4) -> DataFrame:
-    """Hold-out error of the notebook model retrained without each full feature.
+def drop_one_ablation(spark: SparkSession, tables_dir: str, features: list[str] | None = None,
+                      params: booster.BoosterParams = booster.NOTEBOOK_PARAMS, parallelism: int = 4) -> DataFrame:
+    """Hold-out error of the notebook model retrained without each of ``features``.
 
-    One cached training frame serves all 57 fits (every feature left out once,
-    plus none); the left-out feature is removed by slicing the assembled
-    vector. Each finished fit is written to its own folder so a restart only
-    runs the missing ones.
+    By default every one of the 56 full features is left out once. One cached
+    training frame serves all fits; the left-out feature is removed by slicing
+    the assembled vector. Each finished fit is written to its own folder, by
+    tables and ``params``, so a restart only runs the missing ones.
     """
     from pyspark.ml.feature import VectorSlicer
 
     spec = NOTEBOOK_SPEC
-    features = FEATURE_SETS[spec.feature_set]
-    folder = run_folder(spark, tables_dir, "drop_one_ablation")
+    every = FEATURE_SETS[spec.feature_set]
+    wanted = ["none", *(every if features is None else features)]
+    settings = hashlib.sha1(json.dumps(params.as_dict()).encode()).hexdigest()[:16]
+    folder = run_folder(spark, tables_dir, f"drop_one_ablation/{tables_version(spark, tables_dir)}/{settings}")
     schema = "dropped_feature string, valid_rmsle double"
     done = _finished(spark, f"{folder}/fits", schema, "dropped_feature")
     data = training_frame(spark, tables_dir, spec).where(F.col("label").isNotNull())
@@ -498,19 +500,19 @@ def drop_one_ablation(spark: SparkSession, tables_dir: str, parallelism: int = 4
     data.count()  # fill the cache once, before parallel fits read it
 
     def run_one(dropped: str) -> None:
-        kept = [i for i, f in enumerate(features) if f != dropped]
+        kept = [i for i, f in enumerate(every) if f != dropped]
         sliced = VectorSlicer(inputCol="features", outputCol="kept", indices=kept).transform(data) \
             .drop("features").withColumnRenamed("kept", "features")
         fitted = booster.fit_booster(sliced.where(F.col("fold") == "train"), sliced.where(F.col("fold") == "valid"),
-                                     [f for f in features if f != dropped], spec.params, refit=False)
+                                     [f for f in every if f != dropped], params)
         spark.createDataFrame([(fitted.best_score,)], "valid_rmsle double").coalesce(1) \
             .write.mode("overwrite").parquet(f"{folder}/fits/dropped_feature={dropped}")
 
     try:
-        _fit_many([f for f in ["none"] + features if f not in done], run_one, parallelism)
+        _fit_many([f for f in wanted if f not in done], run_one, parallelism)
     finally:
         data.unpersist()
-    fits = spark.read.schema(schema).parquet(f"{folder}/fits")
+    fits = spark.read.schema(schema).parquet(f"{folder}/fits").where(F.col("dropped_feature").isin(wanted))
     # One row per fitted model (features + 1), so one window over all of them.
     everything = Window.partitionBy()
     none = F.max(F.when(F.col("dropped_feature") == "none", F.col("valid_rmsle"))).over(everything)

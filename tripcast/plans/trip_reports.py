@@ -14,7 +14,7 @@ from tripcast.functions.time import micros_to_ntz
 from tripcast.operators import aggregates, calendar, geometry, joins, prepare, profile, spatial, windows
 from tripcast.plans.features import GROUP_FEATURES, TARGET_FEATURES, FeatureModel
 from tripcast.plans.reports import COMBINE_SPLITS_SQL
-from tripcast.plans.workspace import exists, mark_done, run_folder
+from tripcast.plans.workspace import mark_saved, saved_folder
 from tripcast.sources.tables import combine_splits, load_trips, read_table
 
 # Zones and sampling used by every query of a tables directory.
@@ -26,15 +26,18 @@ CITY_LON = (-74.03, -73.75)
 CITY_LAT = (40.63, 40.85)
 
 
-def feature_model(spark: SparkSession, tables_dir: str) -> FeatureModel:
-    """The feature model of a tables directory: loaded if saved, else fitted and saved."""
-    path = run_folder(spark, tables_dir, "feature_model")
-    if exists(spark, path):
-        return FeatureModel.load(spark, f"{path}/model")
+def feature_model(spark: SparkSession, tables_dir: str, refit: bool = False) -> FeatureModel:
+    """The feature model of a tables directory: loaded if saved, else fitted and saved.
+
+    With ``refit`` a model fitted on earlier contents of the tables does not count.
+    """
+    folder, saved = saved_folder(spark, tables_dir, "feature_model", refit)
+    if saved:
+        return FeatureModel.load(spark, f"{folder}/model")
     train, test = load_trips(spark, tables_dir)
     model = FeatureModel.fit(train, test, k=ZONES, seed=SEED, sample_size=SAMPLE_SIZE)
-    model.save(spark, f"{path}/model")
-    mark_done(spark, path)
+    model.save(spark, f"{folder}/model")
+    mark_saved(spark, folder)
     return model
 
 
@@ -397,10 +400,10 @@ def sample_points_report(spark: SparkSession, tables_dir: str, n: int = SAMPLE_S
     return spatial.sample_points(spatial.valid_points(_trips(spark, tables_dir)), n, seed)
 
 
-def fit_zones_report(spark: SparkSession, tables_dir: str, k: int = ZONES, seed: int = SEED) -> DataFrame:
-    """k-means zones over sampled endpoints with their point counts."""
-    sample = spatial.sample_points(spatial.valid_points(_trips(spark, tables_dir)), SAMPLE_SIZE, seed)
-    return spatial.fit_zones(sample, k=k, seed=seed)
+def fit_zones_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feature model's k-means zones with the sampled endpoints nearest to each."""
+    model = feature_model(spark, tables_dir, refit=True)
+    return spark.createDataFrame(model.zones, "cluster int, lat double, lon double, n_points bigint")
 
 
 def _zoned(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, FeatureModel]:

@@ -14,6 +14,8 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
+from tripcast.sources.tables import table_path
+
 
 def _root(spark: SparkSession) -> str:
     sc = spark.sparkContext
@@ -35,7 +37,7 @@ def _root(spark: SparkSession) -> str:
 # Version of the fitted artefacts' definitions. Raised whenever a fit changes
 # (for example how the zone sample is partitioned), so that artefacts saved
 # by an older definition are never loaded by newer jobs.
-ARTEFACT_VERSION = 4
+ARTEFACT_VERSION = 5
 
 
 def workspace(spark: SparkSession) -> str:
@@ -57,18 +59,49 @@ def run_folder(spark: SparkSession, tables_dir: str, name: str) -> str:
     return f"{workspace(spark)}/{_fingerprint(tables_dir)}/{name}"
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a saved Parquet/JSON folder can be read at ``path``."""
+TRIP_TABLES = ("train_trips", "test_trips", "trip_routes")
+
+
+def tables_version(spark: SparkSession, tables_dir: str) -> str:
+    """A short name for the present contents of the trip tables.
+
+    It follows from each table's size, number of files and time of change, so
+    a table that was loaded anew gives another version.
+    """
+    hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
+    state = []
+    for name in TRIP_TABLES:
+        path = hadoop.Path(table_path(tables_dir, name))
+        files = path.getFileSystem(conf)
+        if files.exists(path):
+            size = files.getContentSummary(path)
+            state.append((name, size.getLength(), size.getFileCount(), files.getFileStatus(path).getModificationTime()))
+    return hashlib.sha1(repr(state).encode()).hexdigest()[:16]
+
+
+def saved_folder(spark: SparkSession, tables_dir: str, name: str, refit: bool = False) -> tuple[str, bool]:
+    """Where an artefact of a tables directory is, and whether it is complete.
+
+    Each version of the tables has a folder of its own, which is written once
+    and never overwritten when complete. Jobs that use an artefact get the
+    latest one, whatever tables it was fitted on; with ``refit`` only one of
+    the present tables counts.
+    """
+    base = run_folder(spark, tables_dir, name)
+    version = tables_version(spark, tables_dir)
     try:
-        spark.read.format("json").load(f"{path}/_done")
-        return True
+        latest = spark.read.text(f"{base}/latest").first()
     except AnalysisException:
-        return False
+        latest = None
+    if latest and (latest[0] == version or not refit):
+        return f"{base}/{latest[0]}", True
+    return f"{base}/{version}", False
 
 
-def mark_done(spark: SparkSession, path: str) -> None:
-    """Write the marker that ``exists`` looks for, after a save has finished."""
-    spark.createDataFrame([("done",)], "state string").coalesce(1).write.mode("overwrite").json(f"{path}/_done")
+def mark_saved(spark: SparkSession, folder: str) -> None:
+    """Make a completely written folder of ``saved_folder`` the latest one."""
+    base, version = folder.rsplit("/", 1)
+    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").text(f"{base}/latest")
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
