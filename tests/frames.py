@@ -8,7 +8,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TRIP_TABLES = ["train_trips", "test_trips", "trip_routes", "score_requests", "tuning_trials", "model_runs"]
+TRIP_TABLES = ["train_trips", "test_trips", "trip_routes", "route_steps", "score_requests", "tuning_trials", "model_runs"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 
 from tests.frames import assert_same, duck
-from tripcast.plans import models, reports, trip_reports
+from tripcast.plans import models, reports, routes, screening, trip_reports
 
 CASES = {
     "profile_trips": (reports.profile_trips_report, reports.PROFILE_TRIPS_SQL),
@@ -39,6 +39,9 @@ CASES = {
     "top_drift": (trip_reports.top_drift_report, trip_reports.TOP_DRIFT_SQL),
     "baseline_rmsle": (trip_reports.baseline_rmsle_report, trip_reports.BASELINE_RMSLE_SQL),
     "join_routes": (trip_reports.join_routes_report, trip_reports.JOIN_ROUTES_SQL),
+    "route_step_features": (routes.route_step_features_report, routes.ROUTE_STEP_FEATURES_SQL),
+    "route_time_error": (routes.route_time_error_report, routes.ROUTE_TIME_ERROR_SQL),
+    "screen_trips": (screening.screen_trips_report, screening.SCREEN_TRIPS_SQL),
     "holdout_split": (models.holdout_split_report, models.HOLDOUT_SPLIT_SQL),
 }
 

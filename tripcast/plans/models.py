@@ -312,6 +312,25 @@ def prediction_distribution_report(spark: SparkSession, tables_dir: str, bins: i
     return aggregates.equal_width_histogram(both, "log_prediction", bins, group="set")
 
 
+SEGMENTS = ["pickup_hour", "pickup_weekday", "passenger_count", "vendor_id", "pickup_cluster"]
+
+
+def error_by_segment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hold-out error and bias of the duration model per value of each of ``SEGMENTS``.
+
+    ``mean_log_error`` is above 0 where durations are overestimated.
+    """
+    run = train(spark, tables_dir, PIPELINE_SPEC)
+    rows = feature_rows(spark, tables_dir, PIPELINE_SPEC).where((F.col("split") == "train") & (F.col("trip_duration") >= 0))
+    valid = booster.holdout_split(rows, seed=PIPELINE_SEED).where(F.col("fold") == "valid")
+    scored = score_features(run.load_model(), valid, run.features, ["trip_duration", *SEGMENTS])
+    error = F.col("log_prediction") - F.log1p(F.col("trip_duration").cast("double"))
+    values = F.array(*[F.struct(F.lit(s).alias("segment"), F.col(s).cast("int").alias("value")) for s in SEGMENTS])
+    return scored.select(error.alias("error"), F.inline(values)).groupBy("segment", "value").agg(
+        F.count("*").alias("n_trips"), F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmsle"),
+        F.avg("error").alias("mean_log_error"))
+
+
 def spot_check_report(spark: SparkSession, tables_dir: str, n: int = 10, seed: int = PIPELINE_SEED) -> DataFrame:
     """Predicted and actual minutes for n random labelled rows.
 
@@ -389,6 +408,17 @@ def validate_requests_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validate_requests(read_table(spark, tables_dir, "score_requests"), BASE_FEATURES)
 
 
+def score_requests_exp_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid requests scored by e^p - 1 and by e^p, and how far the second is above the first."""
+    run = train(spark, tables_dir, PIPELINE_SPEC)
+    valid = validate_requests_report(spark, tables_dir).where("valid")
+    scored = score_features(run.load_model(), valid, run.features, ["request_id", "received_at"])
+    above = (F.col("prediction_exp") - F.col("prediction")) / F.nullif(F.col("prediction"), F.lit(0.0))
+    return scored.select(
+        "request_id", "received_at", "prediction", booster.to_seconds(F.col("log_prediction"), "exp").alias("prediction_exp"),
+    ).withColumn("relative_bias", above)
+
+
 # Random search grid of six booster settings (5,625 points).
 SEARCH_GRID = {
     "eta": [0.05, 0.1, 0.15],

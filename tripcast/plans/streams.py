@@ -65,3 +65,11 @@ def score_trip_stream_report(spark: SparkSession, tables_dir: str, inverse: str
                                 f"{folder}/checkpoint", inverse)
     return spark.read.schema(TRIP_SCORE_SCHEMA).parquet(f"{folder}/out").select(
         "id", F.col("trip_duration"))
+
+
+def request_health_stream_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour sent: requests, distinct ones, invalid ones by reason, and the longest delay."""
+    folder = run_folder(spark, tables_dir, "request_health_stream")
+    source = scoring.read_stream(spark, table_path(tables_dir, "score_requests"), schemas.SCORE_REQUESTS)
+    scoring.request_health_stream(source, BASE_FEATURES, f"{folder}/out", f"{folder}/checkpoint")
+    return scoring.request_health(scoring.read_batches(spark, f"{folder}/out", StructType.fromDDL(scoring.HEALTH_PARTS)))

@@ -8,6 +8,7 @@ wall-clock meter times without a time zone, hence ``TimestampNTZType``.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
     DoubleType,
     IntegerType,
     LongType,
@@ -51,6 +52,13 @@ TRIP_ROUTES = _schema(
     ("step_maneuvers", StringType()),
 )
 
+ROUTE_STEPS = _schema(
+    ("id", StringType()),
+    ("split", StringType()),
+    ("step_distances", ArrayType(DoubleType())),
+    ("step_times", ArrayType(DoubleType())),
+)
+
 SCORE_REQUESTS = _schema(
     ("request_id", LongType()),
     ("sent_at", TimestampNTZType()),
@@ -86,6 +94,7 @@ SCHEMAS = {
     "train_trips": TRAIN_TRIPS,
     "test_trips": TEST_TRIPS,
     "trip_routes": TRIP_ROUTES,
+    "route_steps": ROUTE_STEPS,
     "score_requests": SCORE_REQUESTS,
     "tuning_trials": TUNING_TRIALS,
     "model_runs": MODEL_RUNS,

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripcast.functions.time import seconds_between
 from tripcast.operators.model import assemble, to_seconds
 from tripcast.operators.requests import validate_requests
 from tripcast.plans.features import FeatureModel
@@ -118,3 +119,34 @@ def trip_scoring_stream(trips: DataFrame, feature_model: FeatureModel, features:
         "id", to_seconds(F.col("prediction"), inverse).alias("trip_duration"))
     run_until_caught_up(scored.writeStream.format("parquet").outputMode("append")
                         .option("checkpointLocation", checkpoint).option("path", out))
+
+
+HEALTH_PARTS = ("hour timestamp_ntz, request_id bigint, n_rows bigint, n_malformed bigint, n_missing bigint, "
+                "n_not_numeric bigint, max_delay double")
+
+
+def request_health_stream(requests: DataFrame, features: list[str], out: str, checkpoint: str) -> None:
+    """Count a stream of requests per hour sent and request id, one folder of ``out`` per micro-batch.
+
+    The counts of all folders add up whatever the batches were, and request
+    ids sent again in a later batch can still be told from new ones.
+    """
+    checked = validate_requests(requests, features, keep=("request_id", "sent_at", "received_at"))
+    hour = F.date_trunc("hour", F.col("sent_at")).cast("timestamp_ntz").alias("hour")
+    reasons = {"n_malformed": "malformed", "n_missing": "missing:", "n_not_numeric": "not_numeric:"}
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        parts = batch.groupBy(hour, "request_id").agg(
+            F.count("*").alias("n_rows"),
+            *[F.count(F.when(F.col("reason").startswith(start), 1)).alias(name) for name, start in reasons.items()],
+            F.max(seconds_between(F.col("sent_at"), F.col("received_at"))).alias("max_delay"))
+        _write_batch(parts, out, batch_id)
+
+    run_until_caught_up(checked.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint))
+
+
+def request_health(parts: DataFrame) -> DataFrame:
+    """The hourly table of ``request_health_stream``'s counts so far."""
+    sums = [F.sum(c).alias(c) for c in ("n_malformed", "n_missing", "n_not_numeric")]
+    return parts.groupBy("hour").agg(
+        F.sum("n_rows").alias("n_rows"), F.countDistinct("request_id").alias("n_requests"), *sums, F.max("max_delay").alias("max_delay"))
