@@ -14,6 +14,7 @@ from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import functions as F
 
 from tripcast.operators import model as booster
+from tripcast.operators.requests import validate_requests
 from tripcast.plans import models, streams
 from tripcast.plans.features import BASE_FEATURES
 from tripcast.plans.trip_reports import feature_model
@@ -161,6 +162,50 @@ def test_request_streams_match_batch_validation(spark, small, run):
     assert streams.score_request_stream_report(spark, small).count() == valid.count()
 
 
+def test_errors_by_segment_add_up_to_the_hold_out_error(spark, small, run):
+    rows = models.error_by_segment_report(spark, small).collect()
+    assert {r.segment for r in rows} == set(models.SEGMENTS)
+    for segment in models.SEGMENTS:
+        own = [r for r in rows if r.segment == segment]
+        total = sum(r.n_trips for r in own)
+        assert math.isclose(sum(r.n_trips * r.rmsle**2 for r in own) / total, run.best_score**2, rel_tol=1e-9)
+        assert all(abs(r.mean_log_error) <= r.rmsle + 1e-12 for r in own)
+
+
+def test_exponential_scores_are_one_second_above(spark, small, run):
+    rows = models.score_requests_exp_report(spark, small).collect()
+    assert len(rows) == models.validate_requests_report(spark, small).where("valid").count()
+    assert all(math.isclose(r.prediction_exp, r.prediction + 1, rel_tol=1e-9) for r in rows)
+    assert all(math.isclose(r.relative_bias, 1 / r.prediction, rel_tol=1e-6) for r in rows if r.prediction)
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_request_health_counts_every_row_once(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    checked = validate_requests(read_table(spark, tables, "score_requests"), BASE_FEATURES, keep=("request_id", "sent_at", "received_at")).toPandas()
+    for _ in range(2):  # the second run finds nothing new
+        found = streams.request_health_stream_report(spark, tables).toPandas().set_index("hour").sort_index()
+        groups = checked.groupby(checked.sent_at.dt.floor("h"))
+        assert found.n_rows.tolist() == groups.size().tolist() and found.index.tolist() == list(groups.groups)
+        assert found.n_requests.tolist() == groups.request_id.nunique().tolist()
+        for column, start in [("n_malformed", "malformed"), ("n_missing", "missing:"), ("n_not_numeric", "not_numeric:")]:
+            assert found[column].sum() == checked.reason.fillna("").str.startswith(start).sum()
+        delay = (checked.received_at - checked.sent_at).dt.total_seconds()
+        assert found.max_delay.max() == pytest.approx(delay.max())
+
+
+def test_notebook_settings_beat_the_pipeline_settings(spark, small):
+    data = {name: models.training_frame(spark, small, spec).where("label is not null") for name, spec in [
+        ("notebook", models.NOTEBOOK_SPEC), ("pipeline", replace(models.PIPELINE_SPEC, holdout_seed=models.NOTEBOOK_SEED))]}
+    scores = {}
+    for name, params in [("notebook", booster.NOTEBOOK_PARAMS), ("pipeline", booster.PIPELINE_PARAMS)]:
+        rows = data[name].select("fold", "features", "label").cache()
+        fitted = booster.fit_booster(rows.where("fold = 'train'"), rows.where("fold = 'valid'"), [], replace(params, rounds=12))
+        scores[name] = fitted.best_score
+        rows.unpersist()
+    assert scores["notebook"] < scores["pipeline"]
+
+
 def test_base_features_keep_odd_rows(spark, odd):
     out = models.build_base_features_report(spark, odd)
     train, test = read_table(spark, odd, "train_trips"), read_table(spark, odd, "test_trips")

@@ -33,3 +33,13 @@ def test_prediction_file_round_trip(spark, tmp_path):
     back = models.read_predictions(spark, path)
     assert sorted(back.collect()) == sorted(df.collect())
     assert back.where(F.col("trip_duration").isNull()).count() == 0
+
+
+def test_preview_is_the_first_ids_in_byte_order(spark, small):
+    from tripcast.plans.reports import preview_trips_report
+    from tripcast.sources.tables import read_table
+
+    trips = read_table(spark, small, "train_trips")
+    rows = preview_trips_report(spark, small).collect()
+    assert rows[0].__fields__ == trips.columns
+    assert sorted(r.id for r in rows) == sorted(r.id for r in trips.select("id").collect())[:10]
