@@ -9,11 +9,11 @@ a shuffled sort-merge join that Spark's adaptive execution can split on skew.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.operators.aggregates import GROUP_KEY_SETS, TARGET_KEYS, TARGET_VALUES, key_set_name
+from tripcast.plans.workspace import cut_lineage
 
 # Largest lookup, in rows, that is broadcast to every executor.
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
@@ -23,10 +23,9 @@ def lookup_join(df: DataFrame, lookup: DataFrame, keys: list[str],
                 max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """Left-join ``lookup`` on ``keys``, broadcasting it only if it is small enough.
 
-    The lookup is persisted, so counting it does not compute it twice.
+    The lookup is counted first, so callers pass one that is written or cheap.
     Null keys never match, as in any equi-join.
     """
-    lookup = lookup.persist(StorageLevel.MEMORY_AND_DISK)
     if lookup.count() <= max_broadcast_rows:
         lookup = F.broadcast(lookup)
     return df.join(lookup, keys, "left")
@@ -39,7 +38,7 @@ def join_target_means(df: DataFrame, means: DataFrame, keys: list[str] = TARGET_
     A key value absent from the table, or null, gives nulls. The row's own key
     is compared as text, the form in which the table stores it.
     """
-    means = means.persist(StorageLevel.MEMORY_AND_DISK)
+    means = cut_lineage(means)
     out = df
     for k in keys:
         table = means.where(F.col("key_name") == k).select(
@@ -58,7 +57,7 @@ def join_group_stats(df: DataFrame, stats: DataFrame, key_sets: list[list[str]]
     ``stats`` holds only supported groups, so a thin group gives null in both
     columns, never 0.
     """
-    stats = stats.persist(StorageLevel.MEMORY_AND_DISK)
+    stats = cut_lineage(stats)
     out = df
     for keys in key_sets:
         name = key_set_name(keys)
@@ -101,7 +100,7 @@ def join_zone_flow(df: DataFrame, flow: DataFrame,
     Both are looked up at the trip's nearest pickup hour (epoch microseconds in
     ``pickup_nearest_hour``); a missing entry or a null zone gives 0.
     """
-    flow = flow.persist(StorageLevel.MEMORY_AND_DISK)
+    flow = cut_lineage(flow)
     out = df
     for side in ("pickup", "dropoff"):
         table = flow.where(F.col("side") == side).select(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripcast.functions.time import seconds_between
 from tripcast.plans.workspace import mark_saved, saved_folder
-from tripcast.sources.tables import combine_splits, load_trips
+from tripcast.sources.tables import load_trips
 
 DURATION_TOLERANCE = 1.0
 
