@@ -163,6 +163,8 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             yield pd.DataFrame({"lang_pred": [r[1] for r in rows], "score": [r[2] for r in rows], "spans": [r[0] for r in rows]})
         own.memo.clear()
 
+    # Marked so, a filter on the result cannot make Spark label every text twice.
+    label = label.asNondeterministic()
     kept = [c for c in docs.columns if c.lower() not in ("lang_pred", "score", "spans")]
     return docs.select(*kept, label("text").alias("found")).select(*kept, "found.*")
 
