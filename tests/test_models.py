@@ -274,6 +274,18 @@ def test_jobs_follow_replaced_tables(spark, small, tmp_path, monkeypatch):
     assert models.train(spark, tables, spec).folder != first.folder
 
 
+def test_train_and_score_on_the_features_with_routes(spark, small, tmp_path, monkeypatch):
+    for name in ("train_trips", "test_trips", "trip_routes"):
+        read_table(spark, small, name).write.parquet(f"{tmp_path}/{name}.parquet")
+    spec = replace(models.PIPELINE_SPEC, params=replace(models.PIPELINE_SPEC.params, rounds=3))
+    monkeypatch.setattr(models, "PIPELINE_SPEC", spec)
+    out = models.train_and_score_report(spark, str(tmp_path), "full_routes")
+    assert out.count() == read_table(spark, small, "test_trips").count()
+    assert out.where("trip_duration is null or isnan(trip_duration)").count() == 0
+    folder, saved = saved_folder(spark, str(tmp_path), f"full_features_routes_fold{models.PIPELINE_SEED}")
+    assert saved and spark.read.parquet(f"{folder}/trips").where("total_distance is not null").count() > 0
+
+
 def test_prediction_file_keeps_ids_as_they_are(spark, tmp_path):
     # Made-up ids with spaces, quotes and line breaks.
     rows = [(" id 1 ", 1.5), ('a"b,c', 2.0), ("two\nlines", 3.0), ("id2", 4.0)]

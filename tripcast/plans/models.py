@@ -393,7 +393,9 @@ def train_and_score_report(spark: SparkSession, tables_dir: str, feature_set: st
     the full sets are fitted on the training fold only. The prediction file is
     written beside the model.
     """
-    spec = PIPELINE_SPEC if feature_set == "base" else TrainingSpec(f"duration_model_{feature_set}", feature_set=feature_set)
+    spec = PIPELINE_SPEC
+    if feature_set != "base":
+        spec = replace(spec, name=f"duration_model_{feature_set}", feature_set=feature_set)
     run = train(spark, tables_dir, spec, refit=True)
     test = feature_rows(spark, tables_dir, spec, refit=True).where(F.col("split") == "test")
     scored = score_features(run.load_model(), test, run.features, ["id"])
