@@ -154,12 +154,16 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         own = model.value
         for texts in batches:
-            rows = []
             texts = texts.fillna("")
-            for _, part in texts.groupby(texts.str.len().cumsum() // SLICE_BYTES):
-                words = [WORDS.findall(t) if own.languages else [] for t in part]
-                for text, labels in zip(part, own.label(words) if any(words) else words):
-                    rows.append(_spans(text, labels, own.languages) if len(labels) else ([], UNKNOWN, 0.0))
+            size = texts.str.len().to_numpy()
+            # A slice takes as many steps as its longest text has words, so texts of like length share one.
+            order = np.argsort(size, kind="stable")
+            rows: list = [None] * len(texts)
+            for part in np.split(order, np.flatnonzero(np.diff(np.cumsum(size[order]) // SLICE_BYTES)) + 1):
+                own_texts = texts.iloc[part]
+                words = [WORDS.findall(t) if own.languages else [] for t in own_texts]
+                for row, text, labels in zip(part, own_texts, own.label(words) if any(words) else words):
+                    rows[row] = _spans(text, labels, own.languages) if len(labels) else ([], UNKNOWN, 0.0)
             yield pd.DataFrame({"lang_pred": [r[1] for r in rows], "score": [r[2] for r in rows], "spans": [r[0] for r in rows]})
         own.memo.clear()
 
