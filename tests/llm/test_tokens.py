@@ -11,7 +11,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tripcast.llm.packing import BinPlan, pack_documents
+from tripcast.llm.packing import BinPlan, pack_documents, packed_documents
 from tripcast.llm.pieces import decode_pieces, encode_pieces, load_codec
 from tripcast.llm.token_counts import CountTree, count_tokens, load_encoding, recount_tokens
 from tripcast.llm.words import load_words
@@ -70,8 +70,8 @@ def test_packing_keeps_every_token_of_odd_documents(odd_docs, tokenizer_dir):
     for row in odd_docs.collect():
         ids = [*library.encode(row["text"] or "", add_special_tokens=False).ids, 1]
         for at in range(0, len(ids), 4096):
-            part = np.array(ids[at : at + 4096], "<i4")
-            expected.append((row["doc_id"] or -1, at // 4096, at, len(part), zlib.crc32(part.tobytes())))
+            part = ids[at : at + 4096]
+            expected.append((row["doc_id"] or -1, at // 4096, at, len(part), part))
     packed = pack_documents(odd_docs, path).collect()
     assert sorted((r["doc_id"] or -1, *r[1:5]) for r in packed) == sorted(expected)
     filled = defaultdict(int)
@@ -82,6 +82,14 @@ def test_packing_keeps_every_token_of_odd_documents(odd_docs, tokenizer_dir):
     assert pack_documents(odd_docs.limit(0), path).count() == 0
 
 
+def test_checksums_are_those_of_the_packed_ids(spark, odd_docs, tokenizer_dir, tmp_path):
+    path = f"{tokenizer_dir}/word_bpe_49k.json"
+    odd_docs.write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(r["doc_id"] or -1, r["piece"], zlib.crc32(np.array(r["ids"], "<i4").tobytes())) for r in pack_documents(odd_docs, path).collect()]
+    found = packed_documents(spark, str(tmp_path), path).collect()
+    assert sorted((r["doc_id"] or -1, r["piece"], r["ids_crc32"]) for r in found) == sorted(expected)
+
+
 def test_counts_after_random_edits(tokenizer_dir, monkeypatch):
     monkeypatch.setattr("tripcast.llm.token_counts.LEAF_CHARACTERS", 8)
     encoding, draw = load_encoding(f"{tokenizer_dir}/byte_bpe_50k.tiktoken"), random.Random(10)

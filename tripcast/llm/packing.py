@@ -31,8 +31,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int) -> DataFr
     """One row per piece of at most ``capacity`` ids of each document.
 
     Every document ends with id 1, so a null or empty text is one piece of one
-    id. ``start`` counts the document's ids before the piece, ``ids_crc32`` is
-    the checksum of the piece's ids as little-endian 32-bit integers.
+    id. ``start`` counts the document's ids before the piece.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     end = np.array([END_ID], "<i4").tobytes()
@@ -40,24 +39,25 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int) -> DataFr
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = load_words(tokenizer_path)
         for part, texts in text_slices(batches):
-            rows, piece, start, length, crc = [], [], [], [], []
+            rows, piece, start, length, found = [], [], [], [], []
             for row, ids in enumerate(words.encode(texts)):
-                ids = memoryview(ids + end)
-                for number, at in enumerate(range(0, len(ids) // 4, capacity)):
-                    own = ids[4 * at : 4 * (at + capacity)]
+                found += [ids, end]
+                size = len(ids) // 4 + 1
+                for number, at in enumerate(range(0, size, capacity)):
                     rows.append(row)
                     piece.append(number)
                     start.append(at)
-                    length.append(len(own) // 4)
-                    crc.append(zlib.crc32(own))
+                    length.append(min(capacity, size - at))
+            borders = np.cumsum([0, *length], dtype=np.int32)
+            ids = pa.ListArray.from_arrays(pa.array(borders), pa.array(np.frombuffer(b"".join(found), "<i4")))
             yield pa.RecordBatch.from_arrays(
-                [part.column(0).take(pa.array(rows)), pa.array(piece, pa.int32()), *(pa.array(v, pa.int64()) for v in (start, length, crc))],
-                names=["doc_id", "piece", "start", "length", "ids_crc32"],
+                [part.column(0).take(pa.array(rows)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()), ids],
+                names=["doc_id", "piece", "start", "length", "ids"],
             )
         words.parts.clear()
         words.words.clear()
 
-    columns = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long"
+    columns = f"doc_id {kind}, piece int, start long, length long, ids array<int>"
     return docs.select("doc_id", "text").mapInArrow(run, columns)
 
 
@@ -155,15 +155,18 @@ class BinPlan:
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096) -> DataFrame:
-    """``cut_documents`` with the ``sequence_id`` and ``offset`` of every piece.
+    """The pieces of all documents with their ``ids``, ``sequence_id`` and ``offset``.
 
-    A sequence holds at most ``capacity`` ids and is filled without gaps from
+    The ``ids`` of a sequence's pieces, in the order of ``offset``, are the
+    sequence. It holds at most ``capacity`` ids and is filled without gaps from
     offset 0. Repeated rows are packed once each; an empty table gives no
     rows; columns other than ``doc_id`` and ``text`` are ignored.
     """
-    pieces = store(cut_documents(docs, tokenizer_path, capacity))
+    cut = cut_documents(docs, tokenizer_path, capacity)
+    cut = store(cut.withColumns({"ids_key": F.xxhash64("ids"), "number": F.monotonically_increasing_id()}))
+    pieces = cut.drop("ids")  # places are found on narrow rows; the ids are shuffled once, to meet them
     groups = 1 + pieces.count() // PIECES_PER_RANKING
-    identity = ["doc_id", "piece", "ids_crc32"]
+    identity = ["doc_id", "piece", "ids_key"]
     pieces = pieces.withColumn("part", F.pmod(F.xxhash64(*identity), F.lit(groups)))
     sizes = store(pieces.groupBy("length", "part").agg(F.count("*").alias("n")))
     counts = {r["length"]: r["n"] for r in sizes.groupBy("length").agg(F.sum("n").alias("n")).collect()}
@@ -178,14 +181,21 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096) -
     before = sizes.select("length", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     within = Window.partitionBy("length", "part").orderBy(*identity, "start")
     ranked = pieces.withColumn("row", F.row_number().over(within) - 1).join(before, ["length", "part"])
-    placed = ranked.withColumn("at", place("length", F.col("row") + F.col("before")))
-    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "at.sequence_id", "at.offset")
+    placed = ranked.select("number", place("length", F.col("row") + F.col("before")).alias("at"))
+    return cut.join(placed, "number").select("doc_id", "piece", "start", "length", "ids", "at.sequence_id", "at.offset")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
-    """All documents packed into sequences of 4096 ids.
+    """Where all documents lie in sequences of 4096 ids, with a checksum of each piece's ids.
 
     The vocabulary defaults to the lower-case word BPE in ``TOKENIZER_DIR``.
+    ``ids_crc32`` is taken over the ids as little-endian 32-bit integers.
     """
     tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"), tokenizer_path)
+    packed = pack_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"), tokenizer_path)
+
+    @F.pandas_udf("long")
+    def checksum(ids: pd.Series) -> pd.Series:
+        return pd.Series([zlib.crc32(own.astype("<i4", copy=False)) for own in ids], dtype="int64")
+
+    return packed.select("doc_id", "piece", "start", "length", checksum("ids").alias("ids_crc32"), "sequence_id", "offset")
