@@ -63,6 +63,12 @@ def test_bins_are_gapless_and_nearly_full():
         assert len(filled) == plan.bins <= 1.1 * lengths.sum() / capacity + 1
 
 
+def test_the_last_large_piece_of_a_length_finds_a_partner():
+    assert BinPlan({2000: 1, 1400: 1}, 4096).bins == 1
+    assert BinPlan({2000: 3, 1900: 2, 1400: 1}, 4096).bins == 3
+    assert BinPlan({2000: 1}, 4096).bins == 1
+
+
 def test_packing_keeps_every_token_of_odd_documents(odd_docs, tokenizer_dir):
     path = f"{tokenizer_dir}/word_bpe_49k.json"
     library = Tokenizer.from_file(path)

@@ -101,16 +101,17 @@ class BinPlan:
         while lengths:
             length = lengths[-1]
             partner = bisect.bisect_right(lengths, self.capacity - length) - 1
+            if partner >= 0 and lengths[partner] == length and left[length] == 1:
+                partner -= 1  # the last of its length goes with the next shorter
             if partner < 0:  # nothing fits beside it
                 bins = left[length]
                 self._put(length, bins, 1, self.bins, 0)
                 room = self.capacity - length
             elif lengths[partner] == length:
-                per_bin = min(2, left[length])
-                bins = left[length] // per_bin
-                self._put(length, per_bin * bins, per_bin, self.bins, 0)
-                room = self.capacity - per_bin * length
-                left[length] -= (per_bin - 1) * bins
+                bins = left[length] // 2
+                self._put(length, 2 * bins, 2, self.bins, 0)
+                room = self.capacity - 2 * length
+                left[length] -= bins
             else:
                 other = lengths[partner]
                 bins = min(left[length], left[other])
