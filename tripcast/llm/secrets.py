@@ -63,23 +63,26 @@ def find_parts(docs: DataFrame) -> DataFrame:
 def link_parts(parts: DataFrame, reach: int) -> DataFrame:
     """``parts`` without the weak ones that lack a complementary part near them.
 
-    Near means that the starts are at most ``reach`` code points apart. The
-    interval join runs on cells of that width: per document, cell and role
-    only the first and last start are kept, so a part meets at most three
-    rows of each role however many parts a document has.
+    Near means that at most ``reach`` code points lie between the end of one
+    part and the start of the other. The interval join runs on cells of that
+    width, and a part is in every cell it touches: per document, cell and role
+    only the first start and last end are kept, so a part meets one row of each
+    role in its own cells and the two beside them, however many parts a
+    document has.
     """
     roles = F.element_at(F.array(*[F.lit(role) for _, role, _ in KINDS]), F.col("kind") + 1)
-    cell = F.floor(F.col("start") / reach)
-    there = parts.where("kind is not null").groupBy(F.col("doc_id").alias("d"), F.col("text_key").alias("t"), cell.alias("c"), roles.alias("role"))
-    there = there.agg(F.min("start").alias("first"), F.max("start").alias("last"))
+    first_cell, last_cell = F.floor(F.col("start") / reach), F.floor(F.col("end") / reach)
+    there = parts.where("kind is not null").withColumns({"c": F.explode(F.sequence(first_cell, last_cell)), "role": roles})
+    there = there.groupBy(F.col("doc_id").alias("d"), F.col("text_key").alias("t"), "c", "role")
+    there = there.agg(F.min("start").alias("first"), F.max("end").alias("last"))
     weak = parts.where(F.col("kind") >= BASE_KINDS)
-    around = weak.withColumn("cell", F.explode(F.array(cell - 1, cell, cell + 1)))
+    around = weak.withColumn("cell", F.explode(F.sequence(first_cell - 1, last_cell + 1)))
     meets = (
         F.col("doc_id").eqNullSafe(F.col("d"))
         & (F.col("text_key") == F.col("t"))
         & (F.col("cell") == F.col("c"))
         & (F.col("last") >= F.col("start") - reach)
-        & (F.col("first") <= F.col("start") + reach)
+        & (F.col("first") <= F.col("end") + reach)
     )
     near = around.join(there, meets).groupBy(*parts.columns).agg(F.collect_set("role").alias("roles"))
     complete = F.lit(False)
