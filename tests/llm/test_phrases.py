@@ -57,6 +57,6 @@ def test_phrases_equal_counting_every_one(spark):
 def test_rare_pairs_end_a_window(spark):
     docs = spark.createDataFrame([("en", "a b c d e f")] * 3 + [("en", "a b x. b c")], "lang string, text string")
     frequent = frequent_places(docs, 4)
-    assert np.unpackbits(frequent).sum() == 2
+    assert np.unpackbits(frequent).sum() == 5  # a, b, c and two pairs
     windows = {tuple(r)[1:5] for r in count_windows(docs, frequent).collect()}
-    assert windows == {("a", "b", "c", ""), ("a", "b", "", ""), ("b", "c", "", ""), *((w, "", "", "") for w in "bcdefx")}
+    assert windows == {("a", "b", "c", ""), ("a", "b", "", ""), ("b", "c", "", ""), *((w, "", "", "") for w in ("b", "c", ""))}

@@ -3,7 +3,8 @@
 Only the longest window from each word on is counted, padded where a piece of
 text ends. A rollup over its words then sums the windows to all their
 beginnings, which gives the count of every shorter phrase and word. Before
-that, windows are cut at pairs that are certainly too rare for any phrase.
+that, windows are cut at words and pairs that are certainly too rare for any
+phrase.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ UNKNOWN = "und"
 CAPITALS, SMALL = bytes(range(65, 91)), bytes(range(97, 123))
 ENDS = b",;:!?\n\x0b\x0c\r"
 READ_AS = bytes.maketrans(ENDS + CAPITALS, b"." * len(ENDS) + SMALL)
-# Pairs of words are counted in 2^26 places: 1024 blocks of 2^16.
+# Words and pairs of words are counted in 2^26 places: 1024 blocks of 2^16.
 PLACE_BITS, BLOCK_BITS = 26, 16
 # Words a task holds before it passes on what it has counted.
 WORDS_AT_ONCE = 4_000_000
@@ -43,24 +44,22 @@ def numbered_words(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, np.
             yield lang, words.indices.to_numpy(), words.dictionary
 
 
-def pair_places(lang: str, words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """The place in which each word's pair with the next one is counted."""
-    with np.errstate(over="ignore"):
-        own = hashes[words] + pd.util.hash_array(np.array([lang], object))
-        mixed = (own[:-1] * np.uint64(0x9E3779B97F4A7C15) ^ own[1:]) * np.uint64(0xC2B2AE3D27D4EB4F)
-    return (mixed >> np.uint64(64 - PLACE_BITS)).astype(np.uint32)
-
-
-def word_hashes(words: pa.Array | list[bytes]) -> np.ndarray:
-    return pd.util.hash_array(np.array(words.to_pylist() if isinstance(words, pa.Array) else words, object), categorize=False)
+def count_places(lang: str, words: np.ndarray, names: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The place in which each of ``names`` is counted, and that of each word's pair with the next one."""
+    own = pd.util.hash_array(np.array(names.to_pylist(), object), categorize=False)
+    own = own + pd.util.hash_array(np.array([lang], object))
+    after = own[words]
+    mixed = (after[:-1] * np.uint64(0x9E3779B97F4A7C15) ^ after[1:]) * np.uint64(0xC2B2AE3D27D4EB4F)
+    alone, pairs = ((x >> np.uint64(64 - PLACE_BITS)).astype(np.uint32) for x in (own, mixed))
+    return alone, pairs
 
 
 def frequent_places(docs: DataFrame, least: int) -> np.ndarray:
-    """One bit per place: whether its pairs occur ``least`` times or more in all texts.
+    """One bit per place: whether its words and pairs occur ``least`` times or more in all texts.
 
-    Different pairs may share a place, so a pair in a place without the bit is
-    rarer than that; the others are counted exactly later. The bits take
-    8 MB whatever the corpus.
+    Several may share a place, so what is in a place without the bit is rarer
+    than that; the rest is counted exactly later. The bits take 8 MB whatever
+    the corpus.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,8 +71,8 @@ def frequent_places(docs: DataFrame, least: int) -> np.ndarray:
 
         found: list[np.ndarray] = []
         for lang, words, names in numbered_words(batches):
-            inside = (words[:-1] > 0) & (words[1:] > 0)
-            found.append(pair_places(lang, words, word_hashes(names))[inside])
+            alone, pairs = count_places(lang, words, names)
+            found += [alone[words[words > 0]], pairs[(words[:-1] > 0) & (words[1:] > 0)]]
             if sum(map(len, found)) > WORDS_AT_ONCE:
                 yield counted()
                 found.clear()
@@ -102,15 +101,20 @@ class Windows:
     def __init__(self) -> None:
         self.numbers: dict[bytes, int] = {b".": 0}
         self.parts: list[np.ndarray] = []
-
-    def add(self, words: np.ndarray, names: list[bytes], together: np.ndarray) -> None:
-        """A window from each word on, as long as its pairs are ``together``."""
-        own = np.fromiter((self.numbers.setdefault(w, len(self.numbers)) for w in names), np.int64, len(names))[words]
+        self.rare = 0
+
+    def add(self, words: np.ndarray, names: list[bytes], common: np.ndarray, together: np.ndarray) -> None:
+        """A window from each ``common`` word on, as long as its pairs are ``together``; the other words only count."""
+        numbers = np.zeros(len(names), np.int64)
+        at = np.flatnonzero(common)
+        numbers[at] = [self.numbers.setdefault(names[i], len(self.numbers)) for i in at.tolist()]
+        own = numbers[words]
+        self.rare += int(((own == 0) & (words > 0)).sum())
         own = np.r_[own, [0] * LONGEST]
         together = np.r_[together, [False] * LONGEST]
         size, window, open_ = len(words), [own[: len(words)]], np.ones(len(words), bool)
         for step in range(1, LONGEST):
-            open_ = open_ & together[step - 1 : step - 1 + size]
+            open_ = open_ & together[step - 1 : step - 1 + size] & (own[step : step + size] > 0)
             window.append(np.where(open_, own[step : step + size], 0))
         pairs = np.stack([window[0] << 32 | window[1], window[2] << 32 | window[3]])
         self.parts.append(pairs[:, window[0] > 0])
@@ -124,8 +128,8 @@ class Windows:
         order = np.lexsort((second, first))
         first, second = first[order], second[order]
         new = np.flatnonzero(np.r_[True, (first[1:] != first[:-1]) | (second[1:] != second[:-1])][: len(first)])
-        n = np.r_[single, np.diff(np.r_[new, len(first)])]
-        first, second = np.r_[words, first[new]], np.r_[np.zeros_like(words), second[new]]
+        n = np.r_[self.rare, single, np.diff(np.r_[new, len(first)])]
+        first, second = np.r_[0, words, first[new]], np.r_[0, np.zeros_like(words), second[new]]
         names = pa.array([b"", *list(self.numbers)[1:]], pa.binary()).cast(pa.string())
         for at in range(0, len(n), ROWS_AT_ONCE):
             a, b = first[at : at + ROWS_AT_ONCE], second[at : at + ROWS_AT_ONCE]
@@ -137,16 +141,16 @@ def count_windows(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     """``lang``, ``w1`` to ``w4`` and ``n``: the windows of all texts, counted per task.
 
     Every word begins one window. It ends before the first word whose pair
-    with the word before is not ``frequent``; empty words fill it up.
+    with the word before is not ``frequent``; empty words fill it up. Words
+    that are not frequent themselves share an empty window.
     """
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits, held, seen = shared.value, 0, {}
         for lang, words, names in numbered_words(batches):
-            places = pair_places(lang, words, word_hashes(names))
-            together = (bits[places >> 3] >> (places & 7).astype(np.uint8) & 1 > 0) & (words[:-1] > 0) & (words[1:] > 0)
-            seen.setdefault(lang, Windows()).add(words, names.to_pylist(), together)
+            common, together = (bits[places >> 3] >> (places & 7).astype(np.uint8) & 1 > 0 for places in count_places(lang, words, names))
+            seen.setdefault(lang, Windows()).add(words, names.to_pylist(), common & (np.arange(len(names)) > 0), together)
             held += len(words)
             if held > WORDS_AT_ONCE:
                 for name, windows in seen.items():
@@ -159,15 +163,24 @@ def count_windows(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
 
 
 # Every beginning of the windows with its number, from single words on; the
-# empty phrase has the number of all words of its language.
+# empty phrase has the number of all words of its language. Windows of one
+# word have no shorter ones and skip the rollup.
 BEGINNINGS = """
-SELECT lang, concat_ws(' ', w1, w2, w3, w4) AS phrase, size(array_compact(array(w1, w2, w3, w4))) AS words, n
+SELECT lang, phrase, max(words) AS words, sum(n) AS n
 FROM (
-    SELECT lang, w1, w2, w3, w4, sum(n) AS n
-    FROM {windows}
-    GROUP BY lang, ROLLUP (w1, w2, w3, w4)
-    HAVING n >= {least} OR w1 IS NULL)
-WHERE coalesce(w4, w3, w2, w1, 'all') <> ''
+    SELECT lang, concat_ws(' ', w1, w2, w3, w4) AS phrase, size(array_compact(array(w1, w2, w3, w4))) AS words, n
+    FROM (
+        SELECT lang, w1, w2, w3, w4, sum(n) AS n
+        FROM {windows} WHERE w2 <> ''
+        GROUP BY lang, ROLLUP (w1, w2, w3, w4)
+        HAVING n >= {least} OR w2 IS NULL)
+    WHERE coalesce(w4, w3, w2, w1, 'all') <> ''
+    UNION ALL
+    SELECT lang, w1, 1, n FROM {windows} WHERE w2 = '' AND w1 <> ''
+    UNION ALL
+    SELECT lang, '', 0, n FROM {windows} WHERE w2 = '')
+GROUP BY lang, phrase
+HAVING n >= {least} OR phrase = ''
 """
 
 # The cut with the lowest score of each phrase. Parts of a phrase are at least
@@ -210,7 +223,7 @@ def mine_phrases(docs: DataFrame, least: int = 30, most: int = 2000) -> DataFram
     """
     spark = docs.sparkSession
     docs = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text")
-    windows = count_windows(docs, frequent_places(docs, least))
+    windows = store(count_windows(docs, frequent_places(docs, least)))
     counts = store(spark.sql(BEGINNINGS, windows=windows, least=least))
     cuts = spark.sql(LOWEST_CUTS, counts=counts)
     around = spark.sql(AROUND, counts=counts)
