@@ -54,9 +54,12 @@ def test_phrases_equal_counting_every_one(spark):
     assert mine_phrases(docs.limit(0)).count() == 0
 
 
-def test_rare_pairs_end_a_window(spark):
+def test_windows_end_where_words_are_rare_together(spark):
     docs = spark.createDataFrame([("en", "a b c d e f")] * 3 + [("en", "a b x. b c")], "lang string, text string")
-    frequent = frequent_places(docs, 4)
-    assert np.unpackbits(frequent).sum() == 5  # a, b, c and two pairs
-    windows = {tuple(r)[1:5] for r in count_windows(docs, frequent).collect()}
-    assert windows == {("a", "b", "c", ""), ("a", "b", "", ""), ("b", "c", "", ""), *((w, "", "", "") for w in ("b", "c", ""))}
+    words = frequent_places(docs, 4, [])
+    assert np.unpackbits(words).sum() == 5  # a, b, c and two pairs
+    three = frequent_places(docs, 3, [words])
+    assert np.unpackbits(three).sum() == 1
+    for known, longest in [([words, three], ("a", "b", "c", "")), ([words, frequent_places(docs, 4, [words])], ("a", "b", "", ""))]:
+        windows = {tuple(r)[1:5] for r in count_windows(docs, known).collect()}
+        assert windows == {longest, ("a", "b", "", ""), ("b", "c", "", ""), *((w, "", "", "") for w in ("b", "c", ""))}

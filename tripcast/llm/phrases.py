@@ -3,8 +3,8 @@
 Only the longest window from each word on is counted, padded where a piece of
 text ends. A rollup over its words then sums the windows to all their
 beginnings, which gives the count of every shorter phrase and word. Before
-that, windows are cut at words and pairs that are certainly too rare for any
-phrase.
+that, windows are cut where their words are certainly too rare together for
+any phrase.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ UNKNOWN = "und"
 CAPITALS, SMALL = bytes(range(65, 91)), bytes(range(97, 123))
 ENDS = b",;:!?\n\x0b\x0c\r"
 READ_AS = bytes.maketrans(ENDS + CAPITALS, b"." * len(ENDS) + SMALL)
-# Words and pairs of words are counted in 2^26 places: 1024 blocks of 2^16.
+# Before the exact counts, words in a row are counted in 2^26 places: 1024 blocks of 2^16.
 PLACE_BITS, BLOCK_BITS = 26, 16
 # Words a task holds before it passes on what it has counted.
 WORDS_AT_ONCE = 4_000_000
@@ -44,23 +44,40 @@ def numbered_words(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, np.
             yield lang, words.indices.to_numpy(), words.dictionary
 
 
-def count_places(lang: str, words: np.ndarray, names: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The place in which each of ``names`` is counted, and that of each word's pair with the next one."""
+def window_places(lang: str, words: np.ndarray, names: pa.Array) -> list[np.ndarray]:
+    """The places in which the first one, two and three words from each word on are counted."""
     own = pd.util.hash_array(np.array(names.to_pylist(), object), categorize=False)
-    own = own + pd.util.hash_array(np.array([lang], object))
-    after = own[words]
-    mixed = (after[:-1] * np.uint64(0x9E3779B97F4A7C15) ^ after[1:]) * np.uint64(0xC2B2AE3D27D4EB4F)
-    alone, pairs = ((x >> np.uint64(64 - PLACE_BITS)).astype(np.uint32) for x in (own, mixed))
-    return alone, pairs
+    alone = (own + pd.util.hash_array(np.array([lang], object)))[words]
+    mixed = [alone]
+    for step in (1, 2):
+        mixed.append((mixed[-1][:-1] * np.uint64(0x9E3779B97F4A7C15) ^ alone[step:]) * np.uint64(0xC2B2AE3D27D4EB4F))
+    return [(x >> np.uint64(64 - PLACE_BITS)).astype(np.uint32) for x in mixed]
 
 
-def frequent_places(docs: DataFrame, least: int) -> np.ndarray:
-    """One bit per place: whether its words and pairs occur ``least`` times or more in all texts.
+def maybe_frequent(places: list[np.ndarray], words: np.ndarray, known: list[np.ndarray]) -> list[np.ndarray]:
+    """Per length, whether the words from each word on may be frequent, as far as ``known`` tells.
 
-    Several may share a place, so what is in a place without the bit is rarer
-    than that; the rest is counted exactly later. The bits take 8 MB whatever
-    the corpus.
+    ``known`` holds the bits of ``frequent_places``: those of words and pairs,
+    then those of three words.
     """
+    found = []
+    for own, bits in zip(places, [known[0], *known]):
+        found.append(bits[own >> 3] >> (own & 7).astype(np.uint8) & 1 > 0)
+    found[0] &= words > 0
+    for longer, shorter in zip(found[1:], found):
+        longer &= shorter[:-1] & shorter[1:]
+    return found
+
+
+def frequent_places(docs: DataFrame, least: int, known: list[np.ndarray]) -> np.ndarray:
+    """One bit per place: whether what is counted there occurs ``least`` times or more in all texts.
+
+    Words and pairs are counted first; with their bits as ``known``, all three
+    words in a row whose pairs may be frequent. Several may share a place, so
+    what is in a place without the bit is rarer than that; the rest is counted
+    exactly later. The bits take 8 MB whatever the corpus.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(known)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def counted() -> pa.RecordBatch:
@@ -71,8 +88,12 @@ def frequent_places(docs: DataFrame, least: int) -> np.ndarray:
 
         found: list[np.ndarray] = []
         for lang, words, names in numbered_words(batches):
-            alone, pairs = count_places(lang, words, names)
-            found += [alone[words[words > 0]], pairs[(words[:-1] > 0) & (words[1:] > 0)]]
+            alone, pairs, three = window_places(lang, words, names)
+            if known := shared.value:
+                together = maybe_frequent([alone, pairs], words, known)[1]
+                found.append(three[together[:-1] & together[1:]])
+            else:
+                found += [alone[words > 0], pairs[(words[:-1] > 0) & (words[1:] > 0)]]
             if sum(map(len, found)) > WORDS_AT_ONCE:
                 yield counted()
                 found.clear()
@@ -90,7 +111,7 @@ def frequent_places(docs: DataFrame, least: int) -> np.ndarray:
 
     counts = docs.select("lang", "text").mapInArrow(count, "block int, places binary, n binary")
     frequent = np.zeros((1 << PLACE_BITS - BLOCK_BITS, 1 << BLOCK_BITS - 3), np.uint8)
-    for row in counts.repartition(64, "block").mapInArrow(mark, "block int, bits binary").toLocalIterator():
+    for row in counts.repartition(64, "block").mapInArrow(mark, "block int, bits binary").collect():
         frequent[row["block"]] = np.frombuffer(row["bits"], np.uint8)
     return frequent.ravel()
 
@@ -103,18 +124,17 @@ class Windows:
         self.parts: list[np.ndarray] = []
         self.rare = 0
 
-    def add(self, words: np.ndarray, names: list[bytes], common: np.ndarray, together: np.ndarray) -> None:
-        """A window from each ``common`` word on, as long as its pairs are ``together``; the other words only count."""
+    def add(self, words: np.ndarray, names: list[bytes], likely: list[np.ndarray]) -> None:
+        """A window from each ``likely`` word on, as long as it stays so; the other words only count."""
+        size = len(words)
+        alone, pairs, three = (np.r_[x, [False] * (size + LONGEST - len(x))] for x in likely)
+        used = np.unique(words[alone[:size]])
         numbers = np.zeros(len(names), np.int64)
-        at = np.flatnonzero(common)
-        numbers[at] = [self.numbers.setdefault(names[i], len(self.numbers)) for i in at.tolist()]
-        own = numbers[words]
-        self.rare += int(((own == 0) & (words > 0)).sum())
-        own = np.r_[own, [0] * LONGEST]
-        together = np.r_[together, [False] * LONGEST]
-        size, window, open_ = len(words), [own[: len(words)]], np.ones(len(words), bool)
-        for step in range(1, LONGEST):
-            open_ = open_ & together[step - 1 : step - 1 + size] & (own[step : step + size] > 0)
+        numbers[used] = [self.numbers.setdefault(names[i], len(self.numbers)) for i in used.tolist()]
+        own = np.r_[np.where(alone[:size], numbers[words], 0), [0] * LONGEST]
+        self.rare += int(((own[:size] == 0) & (words > 0)).sum())
+        window = [own[:size]]
+        for step, open_ in enumerate((pairs[:size], three[:size], three[:size] & three[1 : size + 1]), 1):
             window.append(np.where(open_, own[step : step + size], 0))
         pairs = np.stack([window[0] << 32 | window[1], window[2] << 32 | window[3]])
         self.parts.append(pairs[:, window[0] > 0])
@@ -137,20 +157,20 @@ class Windows:
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(a)), *columns, pa.array(n[at : at + ROWS_AT_ONCE])], names=["lang", "w1", "w2", "w3", "w4", "n"])
 
 
-def count_windows(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
+def count_windows(docs: DataFrame, known: list[np.ndarray]) -> DataFrame:
     """``lang``, ``w1`` to ``w4`` and ``n``: the windows of all texts, counted per task.
 
-    Every word begins one window. It ends before the first word whose pair
-    with the word before is not ``frequent``; empty words fill it up. Words
-    that are not frequent themselves share an empty window.
+    Every word begins one window. It ends where ``known`` says that the words
+    so far, or the last three of them, are too rare; empty words fill it up.
+    Words that are too rare themselves share an empty window.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+    shared = docs.sparkSession.sparkContext.broadcast(known)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, held, seen = shared.value, 0, {}
+        held, seen = 0, {}
         for lang, words, names in numbered_words(batches):
-            common, together = (bits[places >> 3] >> (places & 7).astype(np.uint8) & 1 > 0 for places in count_places(lang, words, names))
-            seen.setdefault(lang, Windows()).add(words, names.to_pylist(), common & (np.arange(len(names)) > 0), together)
+            likely = maybe_frequent(window_places(lang, words, names), words, shared.value)
+            seen.setdefault(lang, Windows()).add(words, names.to_pylist(), likely)
             held += len(words)
             if held > WORDS_AT_ONCE:
                 for name, windows in seen.items():
@@ -223,7 +243,10 @@ def mine_phrases(docs: DataFrame, least: int = 30, most: int = 2000) -> DataFram
     """
     spark = docs.sparkSession
     docs = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text")
-    windows = store(count_windows(docs, frequent_places(docs, least)))
+    known: list[np.ndarray] = []
+    for _ in range(2):
+        known.append(frequent_places(docs, least, known[:]))
+    windows = store(count_windows(docs, known))
     counts = store(spark.sql(BEGINNINGS, windows=windows, least=least))
     cuts = spark.sql(LOWEST_CUTS, counts=counts)
     around = spark.sql(AROUND, counts=counts)
