@@ -64,6 +64,10 @@ def _body(**overrides) -> str:
 # Made-up request bodies for the test, one per rule.
 CASES = [
     _body(),
+    _body() + ',"x":1',
+    _body() + ',"x":{"a":1}',
+    _body() + ',"body":{"a":1}',
+    _body() + '] [',
     _body(pickup_hour="20"),
     _body(pickup_hour="40.7e-1"),
     _body(pickup_hour=""),
