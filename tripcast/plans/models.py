@@ -453,7 +453,7 @@ def draw_grid_points(trials: int, seed: int) -> list[dict]:
     return [dict(zip(names, points[i])) for i in order[:trials]]
 
 
-def _finished(spark: SparkSession, folder: str, schema: str, key: str) -> set:
+def finished(spark: SparkSession, folder: str, schema: str, key: str) -> set:
     """Keys of the fits already written under ``folder`` (none if it is missing)."""
     try:
         return {r[0] for r in spark.read.schema(schema).parquet(folder).select(key).collect()}
@@ -461,7 +461,7 @@ def _finished(spark: SparkSession, folder: str, schema: str, key: str) -> set:
         return set()
 
 
-def _fit_many(jobs: list, run_one, parallelism: int) -> None:
+def fit_many(jobs: list, run_one, parallelism: int) -> None:
     """Run independent fits from a few driver threads, as Spark ML's tuners do.
 
     Each fit is a sequence of distributed jobs; running several at once keeps
@@ -485,7 +485,7 @@ def hyperparameter_search(spark: SparkSession, tables_dir: str, trials: int = 2,
     """
     folder = run_folder(spark, tables_dir, f"hyperparameter_search_seed{seed}/{tables_version(spark, tables_dir)}")
     points = draw_grid_points(trials, seed)
-    done = _finished(spark, f"{folder}/trials", TRIAL_SCHEMA, "trial_id")
+    done = finished(spark, f"{folder}/trials", TRIAL_SCHEMA, "trial_id")
     data = training_frame(spark, tables_dir, PIPELINE_SPEC).where(F.col("label").isNotNull())
     data = data.select("fold", "features", "label").persist(StorageLevel.MEMORY_AND_DISK)
     data.count()  # fill the cache once, before parallel fits read it
@@ -501,7 +501,7 @@ def hyperparameter_search(spark: SparkSession, tables_dir: str, trials: int = 2,
             .write.mode("overwrite").parquet(f"{folder}/trials/trial_id={trial_id}")
 
     try:
-        _fit_many([(i + 1, p) for i, p in enumerate(points) if i + 1 not in done], run_one, parallelism)
+        fit_many([(i + 1, p) for i, p in enumerate(points) if i + 1 not in done], run_one, parallelism)
     finally:
         data.unpersist()
     wanted = spark.createDataFrame([(i + 1,) for i in range(trials)], "trial_id int")
@@ -526,7 +526,7 @@ def drop_one_ablation(spark: SparkSession, tables_dir: str, features: list[str]
     settings = hashlib.sha1(json.dumps(params.as_dict()).encode()).hexdigest()[:16]
     folder = run_folder(spark, tables_dir, f"drop_one_ablation/{tables_version(spark, tables_dir)}/{settings}")
     schema = "dropped_feature string, valid_rmsle double"
-    done = _finished(spark, f"{folder}/fits", schema, "dropped_feature")
+    done = finished(spark, f"{folder}/fits", schema, "dropped_feature")
     data = training_frame(spark, tables_dir, spec).where(F.col("label").isNotNull())
     data = data.select("fold", "features", "label").persist(StorageLevel.MEMORY_AND_DISK)
     data.count()  # fill the cache once, before parallel fits read it
@@ -541,7 +541,7 @@ def drop_one_ablation(spark: SparkSession, tables_dir: str, features: list[str]
             .write.mode("overwrite").parquet(f"{folder}/fits/dropped_feature={dropped}")
 
     try:
-        _fit_many([f for f in wanted if f not in done], run_one, parallelism)
+        fit_many([f for f in wanted if f not in done], run_one, parallelism)
     finally:
         data.unpersist()
     fits = spark.read.schema(schema).parquet(f"{folder}/fits").where(F.col("dropped_feature").isin(wanted))
