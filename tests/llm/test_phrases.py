@@ -60,6 +60,8 @@ def test_windows_end_where_words_are_rare_together(spark):
     assert np.unpackbits(words).sum() == 5  # a, b, c and two pairs
     three = frequent_places(docs, 3, [words])
     assert np.unpackbits(three).sum() == 1
-    for known, longest in [([words, three], ("a", "b", "c", "")), ([words, frequent_places(docs, 4, [words])], ("a", "b", "", ""))]:
+    for least, longest in [(3, ("a", "b", "c", "")), (4, ("a", "b", "", ""))]:
+        known = [words, frequent_places(docs, least, [words])]
+        known.append(frequent_places(docs, least, known[:]))
         windows = {tuple(r)[1:5] for r in count_windows(docs, known).collect()}
         assert windows == {longest, ("a", "b", "", ""), ("b", "c", "", ""), *((w, "", "", "") for w in ("b", "c", ""))}

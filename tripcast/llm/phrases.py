@@ -45,11 +45,11 @@ def numbered_words(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, np.
 
 
 def window_places(lang: str, words: np.ndarray, names: pa.Array) -> list[np.ndarray]:
-    """The places in which the first one, two and three words from each word on are counted."""
+    """The places in which the first one, two and more words from each word on are counted."""
     own = pd.util.hash_array(np.array(names.to_pylist(), object), categorize=False)
     alone = (own + pd.util.hash_array(np.array([lang], object)))[words]
     mixed = [alone]
-    for step in (1, 2):
+    for step in range(1, LONGEST):
         mixed.append((mixed[-1][:-1] * np.uint64(0x9E3779B97F4A7C15) ^ alone[step:]) * np.uint64(0xC2B2AE3D27D4EB4F))
     return [(x >> np.uint64(64 - PLACE_BITS)).astype(np.uint32) for x in mixed]
 
@@ -58,7 +58,7 @@ def maybe_frequent(places: list[np.ndarray], words: np.ndarray, known: list[np.n
     """Per length, whether the words from each word on may be frequent, as far as ``known`` tells.
 
     ``known`` holds the bits of ``frequent_places``: those of words and pairs,
-    then those of three words.
+    then those of three words, and so on.
     """
     found = []
     for own, bits in zip(places, [known[0], *known]):
@@ -72,8 +72,8 @@ def maybe_frequent(places: list[np.ndarray], words: np.ndarray, known: list[np.n
 def frequent_places(docs: DataFrame, least: int, known: list[np.ndarray]) -> np.ndarray:
     """One bit per place: whether what is counted there occurs ``least`` times or more in all texts.
 
-    Words and pairs are counted first; with their bits as ``known``, all three
-    words in a row whose pairs may be frequent. Several may share a place, so
+    Words and pairs are counted first. With their bits as ``known``, it is three
+    words in a row whose pairs may be frequent, then four. Several may share a place, so
     what is in a place without the bit is rarer than that; the rest is counted
     exactly later. The bits take 8 MB whatever the corpus.
     """
@@ -88,12 +88,12 @@ def frequent_places(docs: DataFrame, least: int, known: list[np.ndarray]) -> np.
 
         found: list[np.ndarray] = []
         for lang, words, names in numbered_words(batches):
-            alone, pairs, three = window_places(lang, words, names)
+            places = window_places(lang, words, names)
             if known := shared.value:
-                together = maybe_frequent([alone, pairs], words, known)[1]
-                found.append(three[together[:-1] & together[1:]])
+                shorter = maybe_frequent(places, words, known)[-1]
+                found.append(places[len(known) + 1][shorter[:-1] & shorter[1:]])
             else:
-                found += [alone[words > 0], pairs[(words[:-1] > 0) & (words[1:] > 0)]]
+                found += [places[0][words > 0], places[1][(words[:-1] > 0) & (words[1:] > 0)]]
             if sum(map(len, found)) > WORDS_AT_ONCE:
                 yield counted()
                 found.clear()
@@ -127,14 +127,14 @@ class Windows:
     def add(self, words: np.ndarray, names: list[bytes], likely: list[np.ndarray]) -> None:
         """A window from each ``likely`` word on, as long as it stays so; the other words only count."""
         size = len(words)
-        alone, pairs, three = (np.r_[x, [False] * (size + LONGEST - len(x))] for x in likely)
-        used = np.unique(words[alone[:size]])
+        alone, *longer = (np.pad(x, (0, size - len(x))) for x in likely)
+        used = np.unique(words[alone])
         numbers = np.zeros(len(names), np.int64)
         numbers[used] = [self.numbers.setdefault(names[i], len(self.numbers)) for i in used.tolist()]
-        own = np.r_[np.where(alone[:size], numbers[words], 0), [0] * LONGEST]
+        own = np.r_[np.where(alone, numbers[words], 0), [0] * LONGEST]
         self.rare += int(((own[:size] == 0) & (words > 0)).sum())
         window = [own[:size]]
-        for step, open_ in enumerate((pairs[:size], three[:size], three[:size] & three[1 : size + 1]), 1):
+        for step, open_ in enumerate(longer, 1):
             window.append(np.where(open_, own[step : step + size], 0))
         pairs = np.stack([window[0] << 32 | window[1], window[2] << 32 | window[3]])
         self.parts.append(pairs[:, window[0] > 0])
@@ -160,8 +160,8 @@ class Windows:
 def count_windows(docs: DataFrame, known: list[np.ndarray]) -> DataFrame:
     """``lang``, ``w1`` to ``w4`` and ``n``: the windows of all texts, counted per task.
 
-    Every word begins one window. It ends where ``known`` says that the words
-    so far, or the last three of them, are too rare; empty words fill it up.
+    Every word begins one window. It ends where ``known`` says that its words
+    would be too rare together; empty words fill it up.
     Words that are too rare themselves share an empty window.
     """
     shared = docs.sparkSession.sparkContext.broadcast(known)
@@ -244,7 +244,7 @@ def mine_phrases(docs: DataFrame, least: int = 30, most: int = 2000) -> DataFram
     spark = docs.sparkSession
     docs = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text")
     known: list[np.ndarray] = []
-    for _ in range(2):
+    for _ in range(2, LONGEST + 1):
         known.append(frequent_places(docs, least, known[:]))
     windows = store(count_windows(docs, known))
     counts = store(spark.sql(BEGINNINGS, windows=windows, least=least))
