@@ -25,10 +25,20 @@ LETTER_GROUPS = 1 << 16
 SWITCH_PENALTY = 12.0
 FOREIGN_SCRIPT = -30.0
 # First code points of script ranges, and the script from there on (0: shared by all).
-SCRIPT_STARTS = [0x0, 0x41, 0x250, 0x370, 0x400, 0x530, 0x590, 0x600, 0x900, 0xE00, 0x1100, 0x1200, 0x1E00, 0x1F00, 0x2000, 0x3040, 0x3100, 0x3400, 0xAC00, 0xD800]
-SCRIPTS = [0, 1, 0, 2, 3, 4, 5, 6, 7, 8, 9, 0, 1, 2, 0, 10, 0, 11, 9, 0]
+SCRIPT_STARTS = [0x0, 0x41, 0x250, 0x370, 0x400, 0x530, 0x590, 0x600, 0x900, 0x980, 0xA00, 0xA80, 0xB00, 0xB80, 0xC00, 0xC80, 0xD00, 0xD80, 0xE00, 0xE80, 0xF00, 0x1000, 0x10A0, 0x1100, 0x1200, 0x1E00, 0x1F00, 0x2000, 0x3040, 0x3100, 0x3400, 0xAC00, 0xD800]
+SCRIPTS = [0, 1, 0, 2, 3, 4, 5, 6, 7, 12, 13, 14, 15, 16, 17, 18, 19, 20, 8, 21, 22, 23, 24, 9, 0, 1, 2, 0, 10, 0, 11, 9, 0]
 N_SCRIPTS = max(SCRIPTS) + 1
-WORDS = re.compile(r"[^\W\d_]+")
+# Numbers that are no decimal digits, such as fractions and circled ones; they are no letters.
+NUMERALS = "".join(c for c in map(chr, range(0x110000)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
+WORDS = re.compile(rf"[^\W\d_{''.join(c for c in NUMERALS if c <= '\uffff')}]+")
+# Rare characters beyond 16 bits would slow the pattern above, so theirs are blanked first.
+RARE = re.compile("[\U00010000-\U0010ffff]")
+RARE_NUMERALS = re.compile(f"[{''.join(c for c in NUMERALS if c > '\uffff')}]")
+
+
+def without_rare_numerals(text: str) -> str:
+    """``text`` of the same length, in which ``WORDS`` finds letters only."""
+    return text if text.isascii() or not RARE.search(text) else RARE_NUMERALS.sub(" ", text)
 
 
 def word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -110,7 +120,7 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
         for part, texts in text_slices(batches):
             names = part.column(1).to_pylist()
             for name in set(names):
-                words = list(chain.from_iterable(WORDS.findall(t.decode()) for t, n in zip(texts, names) if n == name))
+                words = list(chain.from_iterable(WORDS.findall(without_rare_numerals(t.decode())) for t, n in zip(texts, names) if n == name))
                 total = sums.setdefault(name, np.zeros(LETTER_GROUPS + N_SCRIPTS, np.int64))
                 if words:
                     groups, first, script = word_features(words)
@@ -160,7 +170,7 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             order = np.argsort(size, kind="stable")
             rows: list = [None] * len(texts)
             for part in np.split(order, np.flatnonzero(np.diff(np.cumsum(size[order]) // SLICE_BYTES)) + 1):
-                own_texts = texts.iloc[part]
+                own_texts = [without_rare_numerals(t) for t in texts.iloc[part]]
                 words = [WORDS.findall(t) if own.languages else [] for t in own_texts]
                 for row, text, labels in zip(part, own_texts, own.label(words) if any(words) else words):
                     rows[row] = _spans(text, labels, own.languages) if len(labels) else ([], UNKNOWN, 0.0)
