@@ -2,16 +2,18 @@
 
 Words belong to classes. A text's probability is the product of the class
 transitions between neighbouring words and of each word within its class.
-Frequent words are clustered one by one, all others by their last letters,
-so every word of any text has a class. The classes come from exchange
-clustering: each unit moves to the class that raises the likelihood of the
-neighbouring pairs most, until none moves.
+Exchange clustering gives a start: it moves frequent words and common word
+endings, one at a time, to the class that raises the likelihood of the
+neighbouring pairs most. Two sweeps over the whole corpus then move every word
+to the class that suits its own neighbours best.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -26,6 +28,7 @@ SMOOTHING = 0.1
 ENDING_BYTES = 3
 END = b"\n"  # stands for the end of a text; no word contains it
 COUNTED_AT_ONCE = 400_000
+PRESENT_CLASS_WEIGHT = 2.0  # a word's present class counts as much as this many of its neighbours
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -155,90 +158,209 @@ def count_pairs(docs: DataFrame, units: Units) -> np.ndarray:
     return pairs.reshape(size, size)
 
 
-def score_texts(docs: DataFrame, training: DataFrame, frequent: int = 600, endings: int = 400, classes: int = 32, looked_up: int = 100_000) -> DataFrame:
-    """Scores of all ``docs`` under a model of ``training``.
+@dataclass
+class Labels:
+    """The class by which a word counts as a neighbour: its own, or its ending's beyond the frequent words."""
 
-    Per row: ``doc_id``, ``n_tokens`` (words and one end), ``n_known`` (those
-    seen in training), ``train_tokens``, ``base_score`` (log10 probability
-    under smoothed word counts alone) and ``score`` (under the class model).
-    Both smooth with ``SMOOTHING`` and keep one place for unseen words, the
-    class model in every class. A null text counts as empty; repeated rows are
-    scored once each. Word counts cover the whole training corpus; the counts of the
-    up to ``looked_up`` most frequent words travel with the tasks, all others are
-    joined by word.
+    units: Units
+    starts: np.ndarray
+    words: dict[bytes, int]
+
+    def of(self, words: list[bytes]) -> np.ndarray:
+        own = self.starts[self.units.number(words)]
+        return np.fromiter(map(self.words.get, words, own.tolist()), np.int64, len(words)) if self.words else own
+
+
+def count_neighbours(docs: DataFrame, labels: Labels, classes: int, after: bool) -> DataFrame:
+    """How often each word has neighbours of each class.
+
+    Per word: its present class ``label``, and the lists ``cells`` and
+    ``times``. Cell c counts words of class c before it and, with ``after``,
+    cell ``classes`` + c those after it. A text begins after an end.
+    """
+    width = classes * (1 + after)
+    schema = "word binary, label int, cells array<int>, times array<long>"
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers: dict[bytes, int] = {}
+        seen: list[np.ndarray] = []
+
+        def found() -> pa.RecordBatch:
+            keys, times = np.unique(np.concatenate(seen), return_counts=True)
+            starts = pa.array(np.searchsorted(keys, np.arange(len(numbers) + 1) * width), pa.int32())
+            cells = pa.ListArray.from_arrays(starts, pa.array(keys % width, pa.int32()))
+            columns = [pa.array(numbers, pa.binary()), pa.array(labels.of(list(numbers)), pa.int32()), cells, pa.ListArray.from_arrays(starts, pa.array(times))]
+            numbers.clear()
+            seen.clear()
+            return pa.RecordBatch.from_arrays(columns, names=["word", "label", "cells", "times"])
+
+        for _, texts in text_slices(batches):
+            words = [w for text in texts for w in words_of(text)]
+            label = labels.of(words)
+            at = width * np.array([numbers.setdefault(w, len(numbers)) for w in words], np.int64)
+            seen.append(at + np.r_[0, label[:-1]])
+            if after:
+                seen.append(at + classes + np.r_[label[1:], 0])
+            if len(numbers) > COUNTED_AT_ONCE or sum(map(len, seen)) > 10 * COUNTED_AT_ONCE:
+                yield found()
+        if numbers:
+            yield found()
+
+    parts = docs.select("text").mapInArrow(run, schema).repartition("word")
+    cells = parts.select("word", "label", F.explode(F.arrays_zip("cells", "times")).alias("c")).groupBy("word", "label", "c.cells")
+    sums = cells.agg(F.sum("c.times").alias("times")).groupBy("word", "label")
+    return sums.agg(F.collect_list(F.struct("cells", "times")).alias("c")).select("word", "label", F.col("c.cells").alias("cells"), F.col("c.times").alias("times"))
+
+
+def neighbour_table(words: DataFrame, own: str, classes: int, width: int) -> np.ndarray:
+    """The neighbours of all words per class ``own``: one row per cell, one column per class."""
+    cells = words.select(own, F.explode(F.arrays_zip("cells", "times")).alias("c"))
+    found = cells.groupBy(own, "c.cells").agg(F.sum("c.times").alias("n")).toPandas()
+    table = np.zeros((width, classes))
+    table[found["cells"].astype(int), found[own].astype(int)] = found["n"]
+    return table
+
+
+def move_words(training: DataFrame, labels: Labels, classes: int, after: bool) -> DataFrame:
+    """One sweep: every word of ``training`` with its count ``n`` and the ``class`` its neighbours suggest.
+
+    A word goes where its neighbours are likeliest, given those that each class
+    has now. ``PRESENT_CLASS_WEIGHT`` typical neighbours of its present class
+    are added, so that a rare word needs some evidence to leave.
+    """
+    width = classes * (1 + after)
+    words = store(count_neighbours(training, labels, classes, after))
+    table = neighbour_table(words, "label", classes, width)
+    likely = np.log((table + SMOOTHING) / (table + SMOOTHING).sum(axis=0))
+    stay = PRESENT_CLASS_WEIGHT * (table / np.maximum(table.sum(axis=0), 1)).T @ likely
+
+    @F.pandas_udf("int")
+    def best(label: pd.Series, cells: pd.Series, times: pd.Series) -> pd.Series:
+        if label.empty:
+            return pd.Series([], dtype="int32")
+        starts = np.cumsum([0, *map(len, cells[:-1])])
+        fit = np.add.reduceat(likely[np.concatenate(cells.to_list())] * np.concatenate(times.to_list())[:, None], starts) + stay[label]
+        fit[:, 0] = -np.inf  # the class of the text end
+        return pd.Series(np.where(label == 0, 0, fit.argmax(axis=1)), dtype="int32")
+
+    before = F.aggregate(F.arrays_zip("cells", "times"), F.lit(0).cast("long"), lambda n, c: n + F.when(c.cells < classes, c.times).otherwise(0))
+    return store(words.select("word", before.alias("n"), best("label", "cells", "times").alias("class"), "cells", "times"))
+
+
+@dataclass
+class ClassModel:
+    """``words`` holds ``word``, ``n`` and ``class`` of every training word, ``common`` the count and class of frequent ones.
+
+    ``path[b, c]`` is the log10 probability of class c after a word of class b,
+    less the log10 size of class c; with log10 of a word's smoothed count it
+    gives the word's probability.
+    """
+
+    labels: Labels
+    words: DataFrame
+    common: dict[bytes, tuple[int, int]]
+    path: np.ndarray
+    tokens: int
+    kinds: int
+
+
+def learn_classes(training: DataFrame, frequent: int = 600, endings: int = 400, classes: int = 64, looked_up: int = 100_000) -> ClassModel:
+    """The classes of all words in ``training`` and how they follow each other.
+
+    Exchange clustering starts with ``frequent`` words and ``endings``. As a
+    neighbour, a word beyond the ``looked_up`` most frequent counts by its
+    ending; its own class always comes from its own neighbours.
     """
     counts = store(count_words(training))
     common = most_frequent(counts, looked_up)
     ending = F.expr(f"substring(word, greatest(length(word) - {ENDING_BYTES - 1}, 1), {ENDING_BYTES})")
     by_ending = counts.groupBy(ending.alias("ending")).agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "ending").limit(endings).collect()
     units = Units(list(common)[:frequent], [bytes(r["ending"]) for r in by_ending])
-    pairs = count_pairs(training, units)
-    classes = min(classes, units.size)
-    own = exchange_classes(pairs, 1, classes)
-    classes = int(own.max()) + 1
+    starts = exchange_classes(count_pairs(training, units), 1, min(classes, units.size))
+    classes = int(starts.max()) + 1
+    least = min(common.values(), default=math.inf)
 
-    @F.pandas_udf("int")
-    def class_of(words: pd.Series) -> pd.Series:
-        return pd.Series(own[units.number(words)], dtype="int32")
+    def frequent_classes(words: DataFrame) -> dict[bytes, int]:
+        return {w: r["class"] for r in words.where(F.col("n") >= least).select("word", "class").collect() if (w := bytes(r["word"])) in common}
 
-    counts = counts.withColumn("class", class_of("word"))
-    sizes = counts.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("v")).toPandas()
+    labels = Labels(units, starts, frequent_classes(move_words(training, Labels(units, starts, {}), classes, after=True)))
+    words = move_words(training, labels, classes, after=False)
+    follows = neighbour_table(words, "class", classes, classes) + SMOOTHING
+    sizes = words.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("v")).toPandas()
     tokens, kinds = np.zeros(classes), np.zeros(classes)
     tokens[sizes["class"]], kinds[sizes["class"]] = sizes["n"], sizes["v"]
-    all_tokens, all_kinds = int(tokens.sum()), int(kinds.sum())
-    member = np.eye(classes)[own]
-    between = member.T @ pairs @ member
-    follows = np.log10((between + SMOOTHING) / (between + SMOOTHING).sum(axis=1, keepdims=True))
-    base_total = np.log10(all_tokens + SMOOTHING * (all_kinds + 1))
     class_total = np.log10(tokens + SMOOTHING * (kinds + 1))
     class_total[0] = np.log10(tokens[0] + SMOOTHING)  # the end of a text is never unseen in its class
+    path = np.log10(follows / follows.sum(axis=1, keepdims=True)) - class_total
+    own = frequent_classes(words)
+    return ClassModel(labels, words.select("word", "n", "class"), {w: (n, own[w]) for w, n in common.items()}, path, int(tokens.sum()), int(kinds.sum()))
+
+
+def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
+    """Scores of all ``docs`` under ``model``.
+
+    Per row: ``doc_id``, ``n_tokens`` (words and one end), ``n_known`` (those
+    seen in training), ``train_tokens``, ``base_score`` (log10 probability
+    under smoothed word counts alone) and ``score`` (under the class model).
+    Both smooth with ``SMOOTHING`` and keep one place for unseen words, the
+    class model in every class; an unseen word has its ending's class. A null
+    text counts as empty; repeated rows are scored once each. Counts and
+    classes of frequent words travel with the tasks, all others are joined by
+    word.
+    """
+    labels, common, path = model.labels, model.common, model.path
+    classes = len(path)
+    base_total = float(np.log10(model.tokens + SMOOTHING * (model.kinds + 1)))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per text: a row of what needs no other counts, and one per different rarer word."""
+        """Per text: a row of what needs no other counts, and one per rarer word and class before it."""
+        number = 0
         for part, texts in text_slices(batches):
-            row, word, times, known, base, score = [], [], [], [], [], []
+            row, word, place, times, known, base, score = [], [], [], [], [], [], []
             words = [words_of(t) for t in texts]
-            labels = own[units.number(w for text in words for w in text)]
-            at = 0
+            label = labels.of([w for text in words for w in text])
+            before, at = np.r_[0, label[:-1]], 0
             for i, text in enumerate(words):
-                mine = labels[at : at + len(text)]
+                found = [common.get(w, (0, -1)) for w in text]
+                n, own = np.array(found, np.int64).T
+                cells = before[at : at + len(text)] * classes
+                seen = own >= 0
+                counted = float(np.log10(n[seen] + SMOOTHING).sum())
+                rare = Counter((text[j], int(cells[j] + label[at + j])) for j in np.flatnonzero(~seen).tolist())
                 at += len(text)
-                path = follows[np.r_[0, mine[:-1]], mine].sum() - class_total[mine].sum()
-                tally = Counter(text)
-                seen = [(n, common[w]) for w, n in tally.items() if w in common]
-                n, c = np.array(seen, np.float64).reshape(-1, 2).T
-                words_part = float(n @ np.log10(c + SMOOTHING))
-                rare = [w for w in tally if w not in common]
+                number += 1
                 row += [i] * (1 + len(rare))
-                word += [None, *rare]
-                times += [len(text), *map(tally.__getitem__, rare)]
-                known += [int(n.sum()), *[0] * len(rare)]
-                base += [words_part - len(text) * base_total, *[0.0] * len(rare)]
-                score += [words_part + path, *[0.0] * len(rare)]
+                word += [b"\n%d" % number, *[w for w, _ in rare]]  # no word's key, and another for each text
+                place += [None, *[p for _, p in rare]]
+                times += [len(text), *rare.values()]
+                known += [int(seen.sum()), *[0] * len(rare)]
+                base += [counted - len(text) * base_total, *[0.0] * len(rare)]
+                score += [counted + float(path.ravel()[cells[seen] + own[seen]].sum()), *[0.0] * len(rare)]
             ids, keys = (part.column(c).take(pa.array(row, pa.int64())) for c in (0, 1))
-            columns = [ids, keys, pa.array(word, pa.binary()), pa.array(times, pa.int64()), pa.array(known, pa.int64()), pa.array(base), pa.array(score)]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_key", "word", "times", "known", "base", "score"])
+            columns = [ids, keys, pa.array(word, pa.binary()), pa.array(place, pa.int32()), pa.array(times, pa.int64()), pa.array(known, pa.int64()), pa.array(base), pa.array(score)]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_key", "word", "place", "times", "known", "base", "score"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    columns = f"doc_id {kind}, text_key long, word binary, times long, known long, base double, score double"
-    parts = keyed.mapInArrow(run, columns)
-    unseen = F.coalesce("n", F.lit(0))
-    log_count = F.when(F.col("word").isNotNull(), F.col("times") * F.log10(unseen + SMOOTHING)).otherwise(0.0)
-    joined = parts.join(counts.select("word", "n"), "word", "left")
+    columns = f"doc_id {kind}, text_key long, word binary, place int, times long, known long, base double, score double"
+    joined = keyed.mapInArrow(run, columns).join(model.words, "word", "left")
+    whole, unseen = F.col("place").isNull(), F.coalesce("n", F.lit(0))
+    log_count = F.when(whole, 0.0).otherwise(F.col("times") * F.log10(unseen + SMOOTHING))
+    cell = F.when(F.col("class").isNull(), F.col("place")).otherwise(F.col("place") - F.col("place") % classes + F.col("class"))
+    log_path = F.when(whole, 0.0).otherwise(F.col("times") * F.get(F.lit(path.ravel()), cell))
     sums = joined.groupBy("doc_id", "text_key").agg(
-        F.count(F.when(F.col("word").isNull(), 1)).alias("copies"),
-        F.sum(F.when(F.col("word").isNull(), F.col("times"))).alias("n_tokens"),
+        F.count(F.when(whole, 1)).alias("copies"),
+        F.sum(F.when(whole, F.col("times"))).alias("n_tokens"),
         F.sum(F.col("known") + F.when(unseen > 0, F.col("times")).otherwise(0)).alias("n_known"),
         F.sum(F.col("base") + log_count).alias("base_score"),
-        F.sum(F.col("score") + log_count).alias("score"),
+        F.sum(F.col("score") + log_count + log_path).alias("score"),
     )
     each = sums.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
     return each.select(
         "doc_id",
         F.expr("n_tokens div copies").alias("n_tokens"),
         F.expr("n_known div copies").alias("n_known"),
-        F.lit(all_tokens).cast("long").alias("train_tokens"),
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
         (F.col("base_score") / F.col("copies")).alias("base_score"),
         (F.col("score") / F.col("copies")).alias("score"),
     )
@@ -247,5 +369,5 @@ def score_texts(docs: DataFrame, training: DataFrame, frequent: int = 600, endin
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores of all documents under a model of nine tenths of them."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    scored = score_texts(docs, docs.where(~held_out(10)))
+    scored = score_texts(docs, learn_classes(docs.where(~held_out(10))))
     return scored.select("doc_id", held_out(10).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
