@@ -4,8 +4,8 @@ Words belong to classes. A text's probability is the product of the class
 transitions between neighbouring words and of each word within its class.
 Exchange clustering gives a start: it moves frequent words and common word
 endings, one at a time, to the class that raises the likelihood of the
-neighbouring pairs most. Two sweeps over the whole corpus then move every word
-to the class that suits its own neighbours best.
+neighbouring pairs most. Two sweeps over the whole corpus follow: the first moves the frequent words,
+the second every word, to the class that suits its own neighbours best.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain, islice, repeat
 
 import numpy as np
 import pandas as pd
@@ -167,42 +168,46 @@ class Labels:
     words: dict[bytes, int]
 
     def of(self, words: list[bytes]) -> np.ndarray:
-        own = self.starts[self.units.number(words)]
-        return np.fromiter(map(self.words.get, words, own.tolist()), np.int64, len(words)) if self.words else own
+        own = np.fromiter(map(self.words.get, words, repeat(-1)), np.int64, len(words))
+        other = np.flatnonzero(own < 0)
+        own[other] = self.starts[self.units.number(words[i] for i in other.tolist())]
+        return own
 
 
-def count_neighbours(docs: DataFrame, labels: Labels, classes: int, after: bool) -> DataFrame:
-    """How often each word has neighbours of each class.
+def count_neighbours(docs: DataFrame, labels: Labels, classes: int, after: bool, only: dict | None = None) -> DataFrame:
+    """How often each word, or each of ``only`` some, has neighbours of each class.
 
     Per word: its present class ``label``, and the lists ``cells`` and
     ``times``. Cell c counts words of class c before it and, with ``after``,
     cell ``classes`` + c those after it. A text begins after an end.
     """
     width = classes * (1 + after)
-    schema = "word binary, label int, cells array<int>, times array<long>"
+    schema = "word binary, label int, cells array<int>, times array<int>"
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers: dict[bytes, int] = {}
         seen: list[np.ndarray] = []
+        label_of = np.empty(0, np.int64)  # by word number
 
         def found() -> pa.RecordBatch:
             keys, times = np.unique(np.concatenate(seen), return_counts=True)
             starts = pa.array(np.searchsorted(keys, np.arange(len(numbers) + 1) * width), pa.int32())
             cells = pa.ListArray.from_arrays(starts, pa.array(keys % width, pa.int32()))
-            columns = [pa.array(numbers, pa.binary()), pa.array(labels.of(list(numbers)), pa.int32()), cells, pa.ListArray.from_arrays(starts, pa.array(times))]
-            numbers.clear()
-            seen.clear()
-            return pa.RecordBatch.from_arrays(columns, names=["word", "label", "cells", "times"])
+            columns = [pa.array(numbers, pa.binary()), pa.array(label_of, pa.int32()), cells, pa.ListArray.from_arrays(starts, pa.array(times, pa.int32()))]
+            batch = pa.RecordBatch.from_arrays(columns, names=["word", "label", "cells", "times"])
+            return batch if only is None else batch.filter(pa.array([w in only for w in numbers]))
 
         for _, texts in text_slices(batches):
             words = [w for text in texts for w in words_of(text)]
-            label = labels.of(words)
-            at = width * np.array([numbers.setdefault(w, len(numbers)) for w in words], np.int64)
+            number = np.array([numbers.setdefault(w, len(numbers)) for w in words], np.int64)
+            label_of = np.r_[label_of, labels.of(list(islice(numbers, len(label_of), None)))]
+            label, at = label_of[number], number * width
             seen.append(at + np.r_[0, label[:-1]])
             if after:
                 seen.append(at + classes + np.r_[label[1:], 0])
             if len(numbers) > COUNTED_AT_ONCE or sum(map(len, seen)) > 10 * COUNTED_AT_ONCE:
                 yield found()
+                numbers, seen, label_of = {}, [], label_of[:0]
         if numbers:
             yield found()
 
@@ -221,15 +226,15 @@ def neighbour_table(words: DataFrame, own: str, classes: int, width: int) -> np.
     return table
 
 
-def move_words(training: DataFrame, labels: Labels, classes: int, after: bool) -> DataFrame:
-    """One sweep: every word of ``training`` with its count ``n`` and the ``class`` its neighbours suggest.
+def move_words(training: DataFrame, labels: Labels, classes: int, after: bool, only: dict | None = None) -> DataFrame:
+    """One sweep: every word of ``training`` (or of ``only``) with its count ``n`` and the ``class`` its neighbours suggest.
 
     A word goes where its neighbours are likeliest, given those that each class
     has now. ``PRESENT_CLASS_WEIGHT`` typical neighbours of its present class
     are added, so that a rare word needs some evidence to leave.
     """
     width = classes * (1 + after)
-    words = store(count_neighbours(training, labels, classes, after))
+    words = store(count_neighbours(training, labels, classes, after, only))
     table = neighbour_table(words, "label", classes, width)
     likely = np.log((table + SMOOTHING) / (table + SMOOTHING).sum(axis=0))
     stay = PRESENT_CLASS_WEIGHT * (table / np.maximum(table.sum(axis=0), 1)).T @ likely
@@ -244,7 +249,7 @@ def move_words(training: DataFrame, labels: Labels, classes: int, after: bool) -
         return pd.Series(np.where(label == 0, 0, fit.argmax(axis=1)), dtype="int32")
 
     before = F.aggregate(F.arrays_zip("cells", "times"), F.lit(0).cast("long"), lambda n, c: n + F.when(c.cells < classes, c.times).otherwise(0))
-    return store(words.select("word", before.alias("n"), best("label", "cells", "times").alias("class"), "cells", "times"))
+    return words.select("word", before.alias("n"), best("label", "cells", "times").alias("class"), "cells", "times")
 
 
 @dataclass
@@ -281,10 +286,10 @@ def learn_classes(training: DataFrame, frequent: int = 600, endings: int = 400,
     least = min(common.values(), default=math.inf)
 
     def frequent_classes(words: DataFrame) -> dict[bytes, int]:
-        return {w: r["class"] for r in words.where(F.col("n") >= least).select("word", "class").collect() if (w := bytes(r["word"])) in common}
+        return {bytes(r["word"]): r["class"] for r in words.where(F.col("n") >= least).select("word", "class").collect()}
 
-    labels = Labels(units, starts, frequent_classes(move_words(training, Labels(units, starts, {}), classes, after=True)))
-    words = move_words(training, labels, classes, after=False)
+    labels = Labels(units, starts, frequent_classes(move_words(training, Labels(units, starts, {}), classes, after=True, only=common)))
+    words = store(move_words(training, labels, classes, after=False))
     follows = neighbour_table(words, "class", classes, classes) + SMOOTHING
     sizes = words.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("v")).toPandas()
     tokens, kinds = np.zeros(classes), np.zeros(classes)
@@ -308,37 +313,46 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     classes of frequent words travel with the tasks, all others are joined by
     word.
     """
-    labels, common, path = model.labels, model.common, model.path
+    labels, path = model.labels, model.path
     classes = len(path)
     base_total = float(np.log10(model.tokens + SMOOTHING * (model.kinds + 1)))
+    index = {w: i for i, w in enumerate(model.common)}
+    # By place in the index; the last entry stands for all rarer words.
+    n, own = np.array([*model.common.values(), (1 - SMOOTHING, 0)]).T
+    log_n, own, label = np.log10(n + SMOOTHING), own.astype(np.int64), np.r_[labels.of(list(index)), 0]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per text: a row of what needs no other counts, and one per rarer word and class before it."""
-        number = 0
+        done = 0
         for part, texts in text_slices(batches):
-            row, word, place, times, known, base, score = [], [], [], [], [], [], []
-            words = [words_of(t) for t in texts]
-            label = labels.of([w for text in words for w in text])
-            before, at = np.r_[0, label[:-1]], 0
-            for i, text in enumerate(words):
-                found = [common.get(w, (0, -1)) for w in text]
-                n, own = np.array(found, np.int64).T
-                cells = before[at : at + len(text)] * classes
-                seen = own >= 0
-                counted = float(np.log10(n[seen] + SMOOTHING).sum())
-                rare = Counter((text[j], int(cells[j] + label[at + j])) for j in np.flatnonzero(~seen).tolist())
-                at += len(text)
-                number += 1
-                row += [i] * (1 + len(rare))
-                word += [b"\n%d" % number, *[w for w, _ in rare]]  # no word's key, and another for each text
-                place += [None, *[p for _, p in rare]]
-                times += [len(text), *rare.values()]
-                known += [int(seen.sum()), *[0] * len(rare)]
-                base += [counted - len(text) * base_total, *[0.0] * len(rare)]
-                score += [counted + float(path.ravel()[cells[seen] + own[seen]].sum()), *[0.0] * len(rare)]
-            ids, keys = (part.column(c).take(pa.array(row, pa.int64())) for c in (0, 1))
-            columns = [ids, keys, pa.array(word, pa.binary()), pa.array(place, pa.int32()), pa.array(times, pa.int64()), pa.array(known, pa.int64()), pa.array(base), pa.array(score)]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_key", "word", "place", "times", "known", "base", "score"])
+            split = [words_of(t) for t in texts]
+            size = np.array([len(text) for text in split])
+            starts, words = np.cumsum(size) - size, list(chain.from_iterable(split))
+            at = np.fromiter(map(index.get, words, repeat(-1)), np.int64, len(words))
+            rare = np.flatnonzero(at < 0)
+            rare_words = [words[i] for i in rare.tolist()]
+            history = label[at]
+            history[rare] = labels.of(rare_words)
+            before = np.r_[0, history[:-1]]
+            places = before[rare] * classes + history[rare]
+            tally = Counter(zip(np.repeat(np.arange(len(texts)), size)[rare].tolist(), rare_words, places.tolist()))
+            row, word, place = zip(*tally) if tally else ((), (), ())
+            none = np.zeros(len(tally))
+            log_path = np.where(at < 0, 0.0, path[before, own[at]])
+            known, counted, along = (np.add.reduceat(x, starts) for x in ((at >= 0).astype(np.int64), log_n[at], log_path))
+            rows = pa.array([*range(len(texts)), *row], pa.int64())
+            columns = {
+                "doc_id": part.column(0).take(rows),
+                "text_key": part.column(1).take(rows),
+                "word": pa.array([*(b"\n%d" % (done + i) for i in range(len(texts))), *word], pa.binary()),  # no word's key, another for each text
+                "place": pa.array([*repeat(None, len(texts)), *place], pa.int32()),
+                "times": pa.array([*size.tolist(), *tally.values()], pa.int64()),
+                "known": pa.array(np.r_[known, none].astype(np.int64)),
+                "base": pa.array(np.r_[counted - size * base_total, none]),
+                "score": pa.array(np.r_[counted + along, none]),
+            }
+            done += len(texts)
+            yield pa.RecordBatch.from_pydict(columns)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
