@@ -1,22 +1,29 @@
 """Hold-out split, feature assembly, boosted-tree training, scoring and evaluation.
 
-Training grows one tree per round on the executors with Spark ML and shrinks
-every tree alike, starting from the mean label. Both folds are evaluated after
-each round, so training ends as soon as the validation error has not improved
-for the given number of rounds. The saved model is a Spark ML boosted-tree
-model of the rounds up to the best one.
+Training grows one tree per round on the executors with Spark ML, each on its
+own draw of the features. One aggregate per leaf then gives the leaf values,
+held back by an L2 penalty, and the error of both folds, so training ends as
+soon as the validation error has not improved for the given number of rounds.
+The result is a Spark ML boosted-tree model of the rounds up to the best one,
+behind a first tree that is the mean label.
 """
 
 from __future__ import annotations
 
+import math
+import random
+import uuid
 from dataclasses import asdict, dataclass
 
+import numpy as np
 from pyspark import StorageLevel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressionModel, RandomForestRegressor
+from pyspark.ml.feature import VectorAssembler, VectorSlicer
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor, GBTRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripcast.plans.workspace import workspace
+
 # Stand-in for missing feature values. Trees need a number; every feature's
 # real values lie far above it, so a split can still separate missing rows.
 MISSING = -999.0
@@ -26,9 +33,10 @@ MISSING = -999.0
 class BoosterParams:
     """Boosted-tree settings in the usual gradient-boosting vocabulary.
 
-    ``eta`` is the shrinkage per round. ``colsample_bytree`` becomes Spark's
-    per-node feature subset fraction. Spark has no L2 leaf penalty;
-    ``reg_lambda`` is kept for the record only.
+    ``eta`` is the shrinkage per round, ``colsample_bytree`` the share of the
+    features drawn for each tree, and ``reg_lambda`` the L2 penalty on leaf
+    values: a leaf adds the sum of its residuals over (their number +
+    ``reg_lambda``).
     """
 
     eta: float = 0.5
@@ -45,12 +53,16 @@ class BoosterParams:
     def tree(self, number: int) -> RandomForestRegressor:
         """One tree on what the rounds before left of the label."""
         return RandomForestRegressor(
-            featuresCol="features", labelCol="rest", predictionCol="step", numTrees=1, bootstrap=False,
+            featuresCol="drawn", labelCol="rest", numTrees=1, bootstrap=False,
             maxDepth=self.max_depth, minInstancesPerNode=self.min_child_weight, subsamplingRate=self.subsample,
-            featureSubsetStrategy=str(self.colsample_bytree), maxBins=self.max_bins, seed=self.seed + number,
+            featureSubsetStrategy="all", maxBins=self.max_bins, seed=self.seed + number,
             cacheNodeIds=False, maxMemoryInMB=512,
         )
 
+    def drawn_features(self, number: int, count: int) -> list[int]:
+        """The features, of ``count``, that tree ``number`` may split on."""
+        return sorted(random.Random(self.seed + number).sample(range(count), max(1, round(self.colsample_bytree * count))))
+
     def as_dict(self) -> dict:
         return asdict(self)
 
@@ -110,15 +122,42 @@ def best_round(errors: list[float], patience: int) -> tuple[int, bool]:
     return best + 1, False
 
 
-def boosted_model(spark: SparkSession, trees: list, weights: list[float]) -> GBTRegressionModel:
-    """Trees and their weights as one Spark ML boosted-tree model."""
+@dataclass
+class Tree:
+    """A fitted tree: which features it was grown on, and the value of each leaf from left to right."""
+
+    model: DecisionTreeRegressionModel
+    drawn: list[int]
+    values: list[float]
+
+
+def boosted_model(spark: SparkSession, trees: list[Tree], weights: list[float]) -> GBTRegressionModel:
+    """Trees and their weights as one Spark ML boosted-tree model.
+
+    Spark ML keeps a model's nodes in a table. Leaf values and the numbers of
+    the drawn features are put in there, and the model is loaded from it.
+    """
     jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
     own = gateway.new_array(jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, len(trees))
     shares = gateway.new_array(jvm.double, len(trees))
     for i, (tree, weight) in enumerate(zip(trees, weights)):
-        own[i], shares[i] = tree._java_obj, weight
+        own[i], shares[i] = tree.model._java_obj.setFeaturesCol("features"), weight
     uid = jvm.org.apache.spark.ml.util.Identifiable.randomUID("gbtr")
-    return GBTRegressionModel(jvm.org.apache.spark.ml.regression.GBTRegressionModel(uid, own, shares))
+    count = len(trees[0].drawn)
+    grown = GBTRegressionModel(jvm.org.apache.spark.ml.regression.GBTRegressionModel(uid, own, shares, count))
+    folder = f"{workspace(spark)}/boosters/{uuid.uuid4().hex}"
+    for name in ("grown", "final"):
+        grown.save(f"{folder}/{name}")
+    nodes = spark.read.parquet(f"{folder}/grown/data")
+    known = spark.createDataFrame([(i, t.drawn, t.values) for i, t in enumerate(trees)], "treeID int, drawn array<int>, leaves array<double>")
+    node, is_leaf = F.col("nodeData"), F.col("nodeData.leftChild") < 0
+    place = F.count(F.when(is_leaf, 1)).over(Window.partitionBy("treeID").orderBy("nodeData.id")) - 1
+    feature = F.when(is_leaf, node["split"]["featureIndex"]).otherwise(F.get("drawn", node["split"]["featureIndex"]))
+    value = F.when(is_leaf, F.get("leaves", F.col("place").cast("int"))).otherwise(node["prediction"])
+    final = nodes.withColumn("place", place).join(known, "treeID").withColumn(
+        "nodeData", node.withField("prediction", value).withField("split.featureIndex", feature))
+    final.select(*nodes.columns).write.mode("overwrite").parquet(f"{folder}/final/data")
+    return GBTRegressionModel.load(f"{folder}/final")
 
 
 # Rounds after which the running predictions are written to the checkpoint folder.
@@ -134,33 +173,52 @@ def fit_booster(train: DataFrame, valid: DataFrame, features: list[str],
     by the caller (several fits may share them). Round r adds ``eta`` times a
     tree grown on the residuals; training ends after ``early_stopping`` rounds
     without a lower validation RMSE, or after ``rounds``. The best round is the
-    earliest with the lowest one, and the model holds the rounds up to it,
-    behind a first tree that is the mean label.
+    earliest with the lowest one, and the model holds the rounds up to it.
     """
     spark = train.sparkSession
     mean = DecisionTreeRegressor(labelCol="label", maxDepth=0).fit(train)
     start = float(mean.predict(train.first()["features"]))
     both = train.withColumn("held", F.lit(False)).unionByName(valid.withColumn("held", F.lit(True)), allowMissingColumns=True)
     both = both.coalesce(1 + both.count() // ROWS_PER_PARTITION)  # many rounds over few rows cost mostly task starts
-    state = both.select("held", "features", "label", (F.col("label") - F.lit(start)).alias("rest")).persist(StorageLevel.MEMORY_AND_DISK)
-    error = F.sqrt(F.avg(F.col("rest") * F.col("rest")))
-    trees, curve, best, stopped = [mean], [], 0, False
+    state = cached = both.select("held", "features", (F.col("label") - F.lit(start)).alias("rest")).persist(StorageLevel.MEMORY_AND_DISK)
+    trees, curve, best, stopped = [Tree(mean, list(range(len(features))), [start])], [], 0, False
     while not stopped and len(curve) < params.rounds:
-        forest = params.tree(len(trees)).fit(state.where(~F.col("held")))
-        trees.append(forest.trees[0])
-        left = forest.transform(state).select("held", "features", "label", (F.col("rest") - F.lit(params.eta) * F.col("step")).alias("rest"))
+        drawn = params.drawn_features(len(trees), len(features))
+        state = VectorSlicer(inputCol="features", outputCol="drawn", indices=drawn).transform(state)
+        tree = params.tree(len(trees)).fit(state.where(~F.col("held"))).trees[0]
+        tree.setFeaturesCol("drawn").setLeafCol("leaf")
+        left = tree.transform(state).select("held", "features", "rest", F.col("leaf").cast("int").alias("leaf"))
         left = left.checkpoint(eager=False) if len(trees) % CHECKPOINT_ROUNDS == 0 else left
         left = left.persist(StorageLevel.MEMORY_AND_DISK)
-        errors = {r["held"]: r["rmse"] for r in left.groupBy("held").agg(error.alias("rmse")).collect()}
-        state.unpersist()
-        state = left
-        curve.append((len(curve) + 1, errors[False], errors[True]))
+        values, errors = leaf_values(left, (tree.numNodes + 1) // 2, params)
+        cached.unpersist()
+        cached = left
+        state = left.select("held", "features", (F.col("rest") - F.lit(params.eta) * F.get(F.lit(values), F.col("leaf"))).alias("rest"))
+        trees.append(Tree(tree, drawn, values.tolist()))
+        curve.append((len(curve) + 1, *errors))
         best, stopped = best_round([e for _, _, e in curve], params.early_stopping)
-    state.unpersist()
+    cached.unpersist()
     model = boosted_model(spark, trees[: best + 1], [1.0] + [params.eta] * best)
     return TrainedBooster(model, features, best, curve[best - 1][2], curve)
 
 
+def leaf_values(rows: DataFrame, leaves: int, params: BoosterParams) -> tuple[np.ndarray, tuple[float, float]]:
+    """The penalised value of each leaf, and the RMSE of training and held-out rows once it is added.
+
+    Both follow from one aggregate with a row per fold and leaf.
+    """
+    rest = F.col("rest")
+    sums = np.zeros((2, 3, leaves))
+    for r in rows.groupBy("held", "leaf").agg(F.count("*").alias("n"), F.sum(rest).alias("total"), F.sum(rest * rest).alias("squares")).collect():
+        sums[int(r["held"]), :, r["leaf"]] = r["n"], r["total"], r["squares"]
+    values = sums[0, 1] / np.maximum(sums[0, 0] + params.reg_lambda, 1e-12)
+    step = params.eta * values
+    n, total, squares = sums.transpose(1, 0, 2)
+    error = (squares - 2 * step * total + n * step * step).sum(axis=1)
+    train, valid = (math.sqrt(max(e, 0.0) / c) if c else math.nan for e, c in zip(error.tolist(), n.sum(axis=1).tolist()))
+    return values, (train, valid)
+
+
 def predict_log(model: GBTRegressionModel, assembled: DataFrame) -> DataFrame:
     """Add ``log_prediction``, the predicted log(1 + duration)."""
     return model.transform(assembled).withColumnRenamed("prediction", "log_prediction")
