@@ -85,6 +85,13 @@ def vector_links(rows) -> tuple[dict, dict]:
     return count, smallest_reachable([i for i, _ in rows], links)
 
 
+def test_unrelated_texts_with_one_id_both_stay(spark):
+    one, other = prose(1, 80), prose(2, 80)
+    rows = [(7, one), (7, other), (7, one), (9, other), (3, None), (3, prose(3, 60))]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(7, one), (7, other), (3, None), rows[5]], key=str)
+
+
 def test_vector_links_equal_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "CELL_ROWS", 25)
     monkeypatch.setattr(embeddings, "BLOCK_ROWS", 10)

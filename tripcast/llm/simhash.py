@@ -62,47 +62,67 @@ def _signed(value: int) -> int:
     return value - (1 << BITS) if value >> (BITS - 1) else value
 
 
-def simhash_components(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` per document.
+TEXT_KEY = "xxhash64(text)"  # tells apart texts that share an id
 
-    Documents link when their fingerprints differ in at most ``radius`` bits;
-    ``component_id`` is the smallest id reachable over links, the own one if
-    there are none. A null text counts as empty, and empty texts link like any
-    others. Repeated rows come out once each. A row without an id takes the
-    component of its fingerprint. Other columns are ignored.
+
+def fingerprint_groups(docs: DataFrame, shingle_words: int, radius: int) -> tuple[DataFrame, DataFrame]:
+    """The fingerprint of every document, and what each fingerprint is linked to.
+
+    The first table has ``doc_id`` and ``code`` per document, the second
+    ``code`` and ``first`` per fingerprint: the smallest (``doc_id``,
+    ``text_key``) reachable over links. Fingerprints are linked, not ids, so
+    unrelated texts with the same id stay apart. Rows without an id link nothing.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches):
             codes = np.array([simhash(t, shingle_words) for t in texts], np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(codes)], names=["doc_id", "code"])
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(codes)], names=["doc_id", "text_key", "code"])
 
     def near(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return np.bitwise_count((a ^ b).view(np.uint64)) <= radius
 
-    coded = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    coded = store(coded.mapInArrow(run, "doc_id long, code long"))
-    distinct = store(coded.groupBy("code").agg(F.min("doc_id").alias("node")))
+    coded = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.expr(TEXT_KEY).alias("text_key"), "text")
+    coded = store(coded.mapInArrow(run, "doc_id long, text_key long, code long"))
+    named = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_key"))
+    distinct = store(coded.groupBy("code").agg(F.min(named).alias("first")).withColumn("node", F.col("code")))
     masks = F.array(*[
         F.struct(F.lit(i).cast("long").alias("table"), F.col("code").bitwiseAND(F.lit(_signed(mask))).alias("key"))
         for i, mask in enumerate(covering_masks(radius))
     ])
-    members = distinct.where("node is not null").select("node", F.explode(masks).alias("m")).select("m.table", "m.key", "node")
-    groups = connected_components(bucket_links(members, distinct, near))
-    named = distinct.join(groups, "node", "left").select("code", F.coalesce("component", "node").alias("component_id"))
-    return coded.join(named, "code").select("doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
+    members = distinct.where("first is not null").select("node", F.explode(masks).alias("m")).select("m.table", "m.key", "node")
+    stars = connected_components(bucket_links(members, distinct.select("node", "code"), near))
+    grouped = distinct.join(stars, "node", "left").select("code", "first", F.coalesce("component", "node").alias("component"))
+    firsts = grouped.groupBy("component").agg(F.min("first").alias("first"))
+    return coded, grouped.drop("first").join(firsts, "component").select("code", "first")
+
+
+def simhash_components(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
+    """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` per document.
+
+    Documents link when their fingerprints differ in at most ``radius`` bits;
+    ``component_id`` is the smallest id reachable over links, the own one if
+    there are none. A null text counts as empty, and empty texts link like any
+    others. Repeated rows come out once each. A row without an id takes the
+    component of its fingerprint. Other columns are ignored.
+    """
+    coded, groups = fingerprint_groups(docs, shingle_words, radius)
+    fingerprint = F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint")
+    return coded.join(groups, "code").select("doc_id", fingerprint, F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the smallest id.
 
-    Of repeated rows of that document one stays. Rows without an id cannot
-    stand for a group and all stay.
+    Of repeated rows of that document one stays. Unrelated texts that share an
+    id are different documents. Rows without an id cannot stand for a group
+    and all stay.
     """
-    groups = simhash_components(docs, shingle_words, radius)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.where("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(*docs.columns).unionByName(docs.where("doc_id is null"))
+    _, groups = fingerprint_groups(docs, shingle_words, radius)
+    kept = groups.where("first is not null").select("first.doc_id", "first.text_key").distinct()
+    keyed = docs.where("doc_id is not null").select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.expr(TEXT_KEY).alias("text_key"))
+    named = keyed.join(kept, ["doc_id", "text_key"], "left_semi").dropDuplicates(["doc_id", "text_key"])
+    return named.select("row.*").unionByName(docs.where("doc_id is null"))
 
 
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
