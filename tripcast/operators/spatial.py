@@ -10,6 +10,7 @@ inside each task, so assignment needs no join and no shuffle.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -187,27 +188,74 @@ def assign_zones(df: DataFrame, centroids: list[tuple[int, float, float]]) -> Da
 POINTS_PER_PARTITION = 32_768
 
 
+# Rounds that each partition runs on its own points before centres are merged.
+LOCAL_ROUNDS = 20
+MERGES = 30
+# How far a step over all points goes towards the means. Below 2 every step still
+# brings the points closer to their centres, and above 1 fewer steps are needed.
+OVERSHOOT = 1.7
+
+
+def moved_centres(points: DataFrame, centres: np.ndarray, rounds: int) -> np.ndarray:
+    """Where ``rounds`` of k-means on each partition's own points take ``centres``, merged by point counts.
+
+    With one round this is one exact step of k-means over all points. A task
+    holds its own partition and returns at most one row per centre; a centre
+    without points stays where it is.
+    """
+    k = len(centres)
+
+    def run(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own = np.concatenate([np.empty((0, 2)), *(f.to_numpy() for f in frames)])
+        now = centres
+        for _ in range(rounds):
+            near = np.empty(len(own), np.int64)
+            for start in range(0, len(own), NEAREST_BLOCK // 4):
+                part = own[start:start + NEAREST_BLOCK // 4]
+                near[start:start + len(part)] = ((part[:, :1] - now[:, 0]) ** 2 + (part[:, 1:] - now[:, 1]) ** 2).argmin(axis=1)
+            n = np.bincount(near, minlength=k)
+            sums = np.stack([np.bincount(near, own[:, i], k) for i in range(2)], axis=1)
+            now = np.where(n[:, None] > 0, sums / np.maximum(n, 1)[:, None], now)
+        yield pd.DataFrame({"centre": np.arange(k), "n": n, "lat": sums[:, 0], "lon": sums[:, 1]}).query("n > 0")
+
+    found = points.mapInPandas(run, "centre int, n long, lat double, lon double").toPandas().groupby("centre").sum()
+    moved = centres.copy()
+    moved[found.index] = found[["lat", "lon"]].to_numpy() / found[["n"]].to_numpy()
+    return moved
+
+
 def fit_zones(sample: DataFrame, k: int = 100, seed: int = 42, max_iter: int = 1000,
               tol: float = 3e-4, init_steps: int = 10) -> DataFrame:
     """k-means zones on raw degrees, numbered by ascending (lat, lon).
 
-    Spark ML's full-batch k-means runs distributed over the sampled points
-    until no centroid moves more than ``tol`` degrees (a local optimum: each
-    centroid is then the mean of its nearest points); on the trip endpoints
-    that takes one to three hundred iterations. The k-means|| start runs
-    ``init_steps`` sampling rounds: far-off points (such as (0, 0)) dominate
-    the first round's distances, and later rounds, once those are covered,
-    draw candidates inside the city, so the start has k distinct centres.
-    The result has one row per zone with the number of sample points nearest
-    to it.
+    The k-means|| start runs ``init_steps`` sampling rounds: far-off points
+    (such as (0, 0)) dominate the first round's distances, and later rounds,
+    once those are covered, draw candidates inside the city, so the start has
+    k distinct centres. Each partition, a random part of the sample, then moves
+    the centres by itself for some rounds, and the results are merged, until
+    merging no longer brings them closer together. Steps over all points follow
+    until no centre moves more than ``tol`` degrees (a local optimum: each
+    centre is then the mean of its nearest points). The result has one row per
+    zone with the number of sample points nearest to it.
     """
     sample = sample.select("lat", "lon").persist(StorageLevel.MEMORY_AND_DISK)
     parts = max(1, math.ceil(sample.count() / POINTS_PER_PARTITION))
     vec = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(sample.repartition(parts))
     vec = vec.persist(StorageLevel.MEMORY_AND_DISK)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features",
-                   initMode="k-means||", initSteps=init_steps).fit(vec)
-    centers = sorted((float(c[0]), float(c[1])) for c in model.clusterCenters())
+    start = KMeans(k=k, seed=seed, maxIter=1, featuresCol="features", initMode="k-means||", initSteps=init_steps).fit(vec)
+    points, now = vec.select("lat", "lon"), np.array(start.clusterCenters())
+    rounds, least = LOCAL_ROUNDS, math.inf
+    for step in range(max_iter):
+        means = moved_centres(points, now, rounds)
+        move = float(np.sqrt(((means - now) ** 2).sum(axis=1)).max())
+        if rounds == 1 and move <= tol:
+            now = means
+            break
+        now = means if rounds > 1 else now + OVERSHOOT * (means - now)
+        if move <= tol or move >= least or step + 1 >= MERGES:
+            rounds = 1
+        least = min(least, move)
+    centers = sorted((float(c[0]), float(c[1])) for c in now)
     centroids = [(i, lat, lon) for i, (lat, lon) in enumerate(centers)]
     # Points per zone: one aggregate with at most k result rows.
     counts = dict(
