@@ -29,9 +29,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+from tripcast.functions.time import micros_to_ntz
 from tripcast.operators import aggregates, model as booster
 from tripcast.operators.requests import validate_requests
-from tripcast.plans.features import BASE_FEATURES, FEATURE_SETS, full_features
+from tripcast.plans.features import BASE_FEATURES, FEATURE_SETS, FeatureModel, full_features
 from tripcast.plans.trip_reports import feature_model
 from tripcast.plans.workspace import cut_lineage, mark_saved, run_folder, saved_folder, tables_version
 from tripcast.sources import schemas
@@ -421,6 +422,45 @@ def score_requests_exp_report(spark: SparkSession, tables_dir: str) -> DataFrame
     ).withColumn("relative_bias", above)
 
 
+# What a request is taken at its word for; the other features follow from these.
+RAW_FEATURES = ["vendor_id", "passenger_count", "pickup_longitude", "pickup_latitude", "dropoff_longitude",
+                "dropoff_latitude", "store_and_fwd_flag", "pickup_dt"]
+LATEST_PICKUP = 2.5e11  # seconds from the origin; the calendar ends soon after
+
+
+def audit_requests(valid: DataFrame, features: FeatureModel, model: GBTRegressionModel, tolerance: float = 1e-4) -> DataFrame:
+    """Valid requests whose derived features may contradict their raw values, and what that does to the prediction.
+
+    Every row of ``valid`` (``request_id``, ``received_at`` and the 25 base
+    features) comes out once. ``differing`` lists the features that are more
+    than ``tolerance`` away from their value computed anew from
+    ``RAW_FEATURES``, or that cannot be computed (null: none).
+    ``prediction`` is made from the request as it came,
+    ``prediction_recomputed`` from the raw and the recomputed values.
+    Everything is a projection of each row.
+    """
+    seconds = F.when(F.abs("pickup_dt") < LATEST_PICKUP, F.col("pickup_dt"))
+    pickup = micros_to_ntz(F.round(seconds * 1e6).cast("bigint") + F.lit(features.origin_micros))
+    raw = valid.select("request_id", "received_at", F.struct(*BASE_FEATURES).alias("given"), *RAW_FEATURES[:-2],
+                       F.lit(None).cast("string").alias("store_and_fwd_flag"), pickup.alias("pickup_datetime"))
+    derived = [f for f in BASE_FEATURES if f not in RAW_FEATURES]
+    anew = features.enrich(raw).withColumns({f: F.col(f"given.{f}") for f in RAW_FEATURES})
+    same = [F.coalesce(F.abs(F.col(f"given.{f}") - F.col(f)) <= tolerance, F.lit(False)) for f in derived]
+    named = F.concat_ws(",", *[F.when(~s, F.lit(f)) for s, f in zip(same, derived)])
+    anew = anew.select("request_id", "received_at", F.nullif(named, F.lit("")).alias("differing"), "given", *BASE_FEATURES)
+    recomputed = score_features(model, anew, BASE_FEATURES, ["request_id", "received_at", "differing", "given"])
+    given = recomputed.select("request_id", "received_at", "differing", F.col("prediction").alias("prediction_recomputed"), "given.*")
+    scored = score_features(model, given, BASE_FEATURES, ["request_id", "received_at", "differing", "prediction_recomputed"])
+    return scored.select("request_id", "received_at", "differing", "prediction", "prediction_recomputed")
+
+
+def audit_requests_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid scoring requests against their own raw values, under the saved models."""
+    run = train(spark, tables_dir, PIPELINE_SPEC)
+    valid = validate_requests_report(spark, tables_dir).where("valid")
+    return audit_requests(valid, feature_model(spark, tables_dir), run.load_model())
+
+
 # Random search grid of six booster settings (5,625 points).
 SEARCH_GRID = {
     "eta": [0.05, 0.1, 0.15],

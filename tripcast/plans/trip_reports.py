@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast.functions.time import micros_to_ntz
-from tripcast.operators import aggregates, calendar, geometry, joins, prepare, profile, spatial, windows
+from tripcast.operators import aggregates, calendar, geometry, joins, prepare, profile, spatial, traffic, windows
 from tripcast.plans.features import GROUP_FEATURES, TARGET_FEATURES, FeatureModel
 from tripcast.plans.reports import COMBINE_SPLITS_SQL
-from tripcast.plans.workspace import mark_saved, saved_folder
+from tripcast.plans.workspace import cut_lineage, mark_saved, saved_folder
 from tripcast.sources.tables import combine_splits, load_trips, read_table
 
 # Zones and sampling used by every query of a tables directory.
@@ -440,6 +440,15 @@ def zone_flow_features_report(spark: SparkSession, tables_dir: str) -> DataFrame
         "id", "split", "pickup_cluster_count", "dropoff_cluster_count")
 
 
+def live_traffic_features_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per trip: speed of the trips that ended in the hour before its pickup, city-wide and per zone."""
+    enriched, _ = _zoned(spark, tables_dir)
+    trips = cut_lineage(enriched.select(
+        "id", "split", "pickup_datetime", "dropoff_datetime", "avg_speed_h", "pickup_cluster", "dropoff_cluster"))
+    return traffic.live_speeds(trips, trips.where("split = 'train'")).select(
+        "id", "split", "pickup_datetime", "n_finished", "speed_finished", "pickup_cluster_speed", "dropoff_cluster_speed")
+
+
 def zone_pickup_counts_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pickups per split and pickup zone inside the city box."""
     model = feature_model(spark, tables_dir)
