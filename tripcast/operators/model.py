@@ -177,13 +177,14 @@ def fit_booster(train: DataFrame, valid: DataFrame, features: list[str],
     """
     spark = train.sparkSession
     mean = DecisionTreeRegressor(labelCol="label", maxDepth=0).fit(train)
-    start = float(mean.predict(train.first()["features"]))
+    first = train.first()["features"]
+    start, width = float(mean.predict(first)), first.size
     both = train.withColumn("held", F.lit(False)).unionByName(valid.withColumn("held", F.lit(True)), allowMissingColumns=True)
     both = both.coalesce(1 + both.count() // ROWS_PER_PARTITION)  # many rounds over few rows cost mostly task starts
     state = cached = both.select("held", "features", (F.col("label") - F.lit(start)).alias("rest")).persist(StorageLevel.MEMORY_AND_DISK)
-    trees, curve, best, stopped = [Tree(mean, list(range(len(features))), [start])], [], 0, False
+    trees, curve, best, stopped = [Tree(mean, list(range(width)), [start])], [], 0, False
     while not stopped and len(curve) < params.rounds:
-        drawn = params.drawn_features(len(trees), len(features))
+        drawn = params.drawn_features(len(trees), width)
         state = VectorSlicer(inputCol="features", outputCol="drawn", indices=drawn).transform(state)
         tree = params.tree(len(trees)).fit(state.where(~F.col("held"))).trees[0]
         tree.setFeaturesCol("drawn").setLeafCol("leaf")
