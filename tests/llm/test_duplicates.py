@@ -40,6 +40,20 @@ def test_components_of_long_chains_and_stars(spark):
     assert {r["node"]: r["component"] for r in found} == {n: c for n, c in expected.items() if n != c}
 
 
+def broadcast_joins(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("BroadcastHashJoin")
+
+
+def test_bucket_members_do_not_pass_through_the_driver(spark):
+    """Spark takes exploded rows for a small table, however many there are."""
+    codes = spark.range(50).select(F.col("id").alias("node"), F.col("id").alias("code"))
+    tables = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(30).cast("long"))).alias("table")
+    members = codes.select(tables, (F.col("code") % 5).alias("key"), "node")
+    links = graph.bucket_links(members, codes, lambda a, b: a == b + 5)
+    assert broadcast_joins(links) == 0
+    assert broadcast_joins(members.join(codes, "node")) == 1  # what Spark does by itself
+
+
 def test_no_four_bits_are_in_every_mask():
     masks = covering_masks(4)
     draw = random.Random(2)

@@ -58,6 +58,9 @@ def bucket_links(members: DataFrame, codes: DataFrame, near: Callable[[np.ndarra
     but a group of near members leaves one link per member, not one per pair.
     Buckets above ``BLOCK_ROWS`` are split into blocks that meet pairwise, so
     no task holds more than two blocks of one bucket.
+
+    The joins are merge joins: a node has a row per table, which Spark's size
+    estimate leaves out, so it would send far too many rows through the driver.
     """
     bucket = ["table", "key"]
     sizes = members.groupBy(*bucket).agg(F.count("*").alias("size")).where("size > 1")
@@ -67,7 +70,7 @@ def bucket_links(members: DataFrame, codes: DataFrame, near: Callable[[np.ndarra
         F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
         lambda other: F.struct(F.least("own", other).alias("a"), F.greatest("own", other).alias("b")),
     )
-    dealt = members.join(sizes, bucket).join(codes, "node").withColumn("blocks", blocks).withColumn("own", own)
+    dealt = members.join(sizes.hint("merge"), bucket).join(codes.hint("merge"), "node").withColumn("blocks", blocks).withColumn("own", own)
     dealt = dealt.select(*bucket, "node", "code", F.explode(meet).alias("pair")).select(*bucket, "pair.a", "pair.b", "node", "code")
     keys = [*bucket, "a", "b"]
 
