@@ -108,7 +108,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``component`` is the smallest node reachable over ``links`` (long columns
     ``node`` and ``root``). Neighbours move to their smallest neighbour,
     alternately on the side of larger and of smaller ones, until every group
-    is a star. Each step is written to the shared workspace.
+    is a star. Each step is written to the shared workspace. Its files hold
+    many repeated roots and are much smaller than their rows, so no join
+    decides by file size to send one side through the driver.
     """
     pair = [F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")]
     stars = store(links.where("node != root").select(*pair).distinct())
@@ -120,7 +122,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         state = now
         both = stars.union(stars.select("root", "node"))
         low = both.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("low"))
-        larger = both.where("root > node").join(low, "node").select(F.col("root").alias("node"), F.col("low").alias("root"))
+        larger = both.where("root > node").join(low.hint("merge"), "node").select(F.col("root").alias("node"), F.col("low").alias("root"))
         low = larger.groupBy("node").agg(F.min("root").alias("low"))
-        moved = larger.join(low, "node").select(F.explode(F.array("node", "root")).alias("node"), F.col("low").alias("root"))
+        moved = larger.join(low.hint("merge"), "node").select(F.explode(F.array("node", "root")).alias("node"), F.col("low").alias("root"))
         stars = store(moved.where("node != root").distinct())
