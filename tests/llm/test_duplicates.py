@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import xxhash
 from pyspark.sql import functions as F
 
@@ -99,6 +100,17 @@ def vector_links(rows) -> tuple[dict, dict]:
     return count, smallest_reachable([i for i, _ in rows], links)
 
 
+def test_visits_are_made_in_bounded_frames():
+    """Vectors without clusters visit nearly every cell; a task never holds all those rows."""
+    draw = np.random.default_rng(4)
+    centres = draw.normal(size=(300, 64))
+    centres /= np.linalg.norm(centres, axis=1, keepdims=True)
+    frame = pd.DataFrame({"node": range(1000), "copies": 1, "v": list(draw.normal(size=(1000, 64)))})
+    sizes = [len(part) for part in embeddings.cell_visits([frame], centres, 0.9)]
+    assert sum(sizes) > 100_000
+    assert max(sizes) <= 1.1 * embeddings.VISITS_AT_ONCE
+
+
 def test_unrelated_texts_with_one_id_both_stay(spark):
     one, other = prose(1, 80), prose(2, 80)
     rows = [(7, one), (7, other), (7, one), (9, other), (3, None), (3, prose(3, 60))]

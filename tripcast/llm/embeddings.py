@@ -20,10 +20,13 @@ from pyspark.sql import functions as F
 from tripcast.llm.batches import store
 from tripcast.llm.graph import connected_components, local_roots
 
-CELL_ROWS = 2000
+# A vector is written once for every cell it visits. Without clusters in the data
+# that is most cells, so they are as large as a task can well compare.
+CELL_ROWS = 20_000
 MOST_CELLS = 1024
-BLOCK_ROWS = 4096
+BLOCK_ROWS = 16_384
 ROWS_AT_ONCE = 512
+VISITS_AT_ONCE = 32_768
 # The centres are fitted on about this many vectors; they decide the speed, not the result.
 SAMPLE_ROWS = 50_000
 ROUNDING = 1e-9
@@ -39,6 +42,31 @@ def fit_centres(vectors: DataFrame, size: int, rows: int, seed: int) -> np.ndarr
     return centres / np.linalg.norm(centres, axis=1, keepdims=True)
 
 
+def cell_visits(frames: Iterable[pd.DataFrame], centres: np.ndarray, least_cosine: float) -> Iterator[pd.DataFrame]:
+    """The rows of ``assign_cells`` for frames of vectors, about ``VISITS_AT_ONCE`` at a time."""
+    half_chord = np.sqrt((1 - least_cosine) / 2)
+    apart = np.linalg.norm(centres[:, None] - centres[None], axis=2)
+    for frame in frames:
+        sizes = frame["v"].map(len).to_numpy()
+        slices = np.arange(len(frame)) // max(1, VISITS_AT_ONCE // len(centres))  # each vector may visit every cell
+        for (size, _), part in frame.groupby([sizes, slices]):
+            units = np.stack(part["v"].to_numpy())
+            units /= np.linalg.norm(units, axis=1, keepdims=True)
+            own, goes = np.full(len(units), -size), np.zeros((len(units), 1), bool)
+            if size == centres.shape[1]:
+                near = units @ centres.T
+                own = near.argmax(axis=1)
+                goes = near.max(axis=1, keepdims=True) - near <= half_chord * apart[own] + ROUNDING
+                goes[np.arange(len(own)), own] = False
+            visitor, cell = np.nonzero(goes)
+            row = np.r_[np.arange(len(own)), visitor]
+            bits = [b.tobytes() for b in np.packbits(goes, axis=1)]
+            yield pd.DataFrame({
+                "cell": np.r_[own, cell], "home": own[row], "node": part["node"].to_numpy()[row], "copies": part["copies"].to_numpy()[row],
+                "visits": [bits[r] for r in row], "unit": [units[r] for r in row],
+            })
+
+
 def assign_cells(vectors: DataFrame, centres: np.ndarray, least_cosine: float) -> DataFrame:
     """A row per vector and cell that it lives in or visits.
 
@@ -46,30 +74,8 @@ def assign_cells(vectors: DataFrame, centres: np.ndarray, least_cosine: float) -
     to, one bit each. Vectors of another length than the centres' share a cell
     of their own length, numbered below zero.
     """
-    half_chord = np.sqrt((1 - least_cosine) / 2)
-    apart = np.linalg.norm(centres[:, None] - centres[None], axis=2)
-
-    def run(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for size, part in frame.groupby(frame["v"].map(len)):
-                units = np.stack(part["v"].to_numpy())
-                units /= np.linalg.norm(units, axis=1, keepdims=True)
-                own, goes = np.full(len(units), -size), np.zeros((len(units), 1), bool)
-                if size == centres.shape[1]:
-                    near = units @ centres.T
-                    own = near.argmax(axis=1)
-                    goes = near.max(axis=1, keepdims=True) - near <= half_chord * apart[own] + ROUNDING
-                    goes[np.arange(len(own)), own] = False
-                visitor, cell = np.nonzero(goes)
-                row = np.r_[np.arange(len(own)), visitor]
-                bits = [b.tobytes() for b in np.packbits(goes, axis=1)]
-                yield pd.DataFrame({
-                    "cell": np.r_[own, cell], "home": own[row], "node": part["node"].to_numpy()[row], "copies": part["copies"].to_numpy()[row],
-                    "visits": [bits[r] for r in row], "unit": [units[r] for r in row],
-                })
-
     columns = "cell long, home long, node long, copies long, visits binary, unit array<double>"
-    return vectors.select("node", "copies", "v").mapInPandas(run, columns)
+    return vectors.select("node", "copies", "v").mapInPandas(lambda frames: cell_visits(frames, centres, least_cosine), columns)
 
 
 def compare_cells(assigned: DataFrame, least_cosine: float) -> DataFrame:
