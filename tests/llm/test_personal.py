@@ -7,9 +7,10 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.conftest import prose
-from tripcast.llm.personal import KINDS, personal_data_report, redact_personal_data
+from tripcast.llm.personal import KINDS, personal_data_report, redact_personal_data, train_judge
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -84,3 +85,15 @@ def test_redacted_texts_keep_the_rest(spark, docs):
         assert redacted[i]["n_chars"] == len(redacted[i]["text"])
     assert redact_personal_data(docs.limit(0)).count() == 0
     assert len(redacted) == docs.count()
+
+
+def test_judge_learns_from_every_match(spark):
+    """Strict finds in few of many documents still count, whatever the documents' hashes."""
+    hashed = F.xxhash64("doc_id", "text_key")
+    spans = spark.range(24_000).select(F.col("id").alias("doc_id"), F.col("id").alias("text_key"), F.lit(1).cast("long").alias("copies"), F.lit(3).alias("kind"))
+    spans = spans.withColumn("equal", hashed > int(0.8 * 2**63)).withColumns({
+        "start": F.lit(4), "end": F.lit(16), "strict": F.lit(False), "sound": F.lit(True), "before": F.when(F.col("equal"), "call ").otherwise("order no. "),
+        "match": F.lit("555 010 0199"), "after": F.lit(" ")})
+    judge = train_judge(spans, rounds=1)
+    assert judge is not None and set(judge.thresholds) == {3}
+    assert judge.choose(spans).count() == spans.where("equal").count() > 1000

@@ -138,6 +138,9 @@ def _beside_strict(spans: DataFrame) -> DataFrame:
     return spans.withColumns({"equal": F.max("strict").over(place), "overlaps": F.coalesce(overlaps, F.lit(False))})
 
 
+ROWS_PER_TASK = 20_000
+
+
 @dataclass
 class Judge:
     """Boosted trees over loose matches and the score that each kind must reach."""
@@ -157,25 +160,26 @@ def _scored(trees: GBTClassificationModel, spans: DataFrame) -> DataFrame:
     return trees.transform(spans).withColumn("likely", vector_to_array("probability")[1])
 
 
-def train_judge(spans: DataFrame, sample: int = 20_000, rounds: int = 15, precision: float = 0.9) -> Judge | None:
+def train_judge(spans: DataFrame, rounds: int = 15, precision: float = 0.9) -> Judge | None:
     """Trees that tell strict finds from other loose matches, by format and context alone.
 
-    They learn from three quarters of at most ``sample`` loose matches, drawn
-    by a hash of their document. On the last quarter each kind gets its
-    threshold: the lowest score, from one half on, above which at least a share
-    ``precision`` of the matches are strict finds. A kind without such a score
-    gets none. The result is None if the sample has no strict find or nothing
-    else.
+    They learn from the loose matches of three quarters of the documents, by a
+    hash. On the others each kind gets its threshold: the lowest score, from
+    one half on, above which at least a share ``precision`` of the matches are
+    strict finds. A kind without such a score gets none. The result is None if
+    there is no strict find or nothing else to learn from.
     """
     loose = spans.where(~F.col("strict")).withColumn("label", F.coalesce("equal", F.lit(False)).cast("double"))
-    drawn = loose.withColumn("draw", F.xxhash64(*SAME_TEXT)).orderBy("draw", "start", "kind").limit(sample)
-    rows = store(_features(drawn).select("kind", "label", "features", (F.pmod("draw", F.lit(4)) == 0).alias("held")).coalesce(1))
+    held = F.pmod(F.xxhash64(*SAME_TEXT), F.lit(4)) == 0
+    rows = store(_features(loose).select("kind", "label", "features", held.alias("held")))
+    rows = rows.coalesce(1 + rows.count() // ROWS_PER_TASK)  # many rounds over few rows cost mostly task starts
     if rows.where("not held").select("label").distinct().count() < 2:
         return None
     trees = GBTClassifier(maxIter=rounds, maxDepth=4, stepSize=0.3, minInstancesPerNode=5, seed=7).fit(rows.where("not held"))
-    above = Window.partitionBy("kind").orderBy(F.desc("likely")).rangeBetween(Window.unboundedPreceding, 0)
-    held = _scored(trees, rows.where("held")).withColumn("share", F.avg("label").over(above))
-    least = held.where(F.col("share") >= precision).groupBy("kind").agg(F.min("likely").alias("least"))
+    scores = _scored(trees, rows.where("held")).groupBy("kind", "likely").agg(F.sum("label").alias("finds"), F.count("*").alias("n"))
+    above = Window.partitionBy("kind").orderBy(F.desc("likely"))
+    shares = scores.withColumn("share", F.sum("finds").over(above) / F.sum("n").over(above))
+    least = shares.where(F.col("share") >= precision).groupBy("kind").agg(F.min("likely").alias("least"))
     return Judge(trees, {r["kind"]: max(r["least"], 0.5) for r in least.collect()})
 
 
