@@ -66,3 +66,12 @@ def test_trees_split_only_on_their_own_draw(spark, rows, tmp_path):
     assert len(set().union(*used.values())) > 3  # draws differ between trees
     again = GBTRegressionModel.load(str(tmp_path / "model"))
     assert rmse(again, rows) == pytest.approx(rmse(trained.model, rows), abs=1e-12)
+
+
+def test_trees_do_not_depend_on_where_their_nodes_are_grown(rows, monkeypatch):
+    """Nodes split by sums over all partitions equal those that one task grows from their rows."""
+    alone = fit(rows, reg_lambda=1.0, rounds=3)
+    monkeypatch.setattr(booster, "ROWS_PER_TASK", 40)
+    spread = fit(rows, reg_lambda=1.0, rounds=3)
+    assert [e for c in spread.curve for e in c] == pytest.approx([e for c in alone.curve for e in c], abs=1e-9)
+    assert [t.numNodes for t in spread.model.trees] == [t.numNodes for t in alone.model.trees]
