@@ -51,3 +51,11 @@ def test_speeds_equal_a_direct_search(spark):
     trips += [trips[5], trips[5], ("none", None, None, None, 1, 1)]
     check(spark, trips, trips[:300])
     check(spark, trips[:3], [])
+
+
+def test_trips_leave_the_first_join_without_the_other_places(spark):
+    """Speeds of all places asked for at a time would make every trip as wide as the city has zones."""
+    trips = spark.createDataFrame([("x", START, START + timedelta(hours=1), 5.0, 1, 3)], SCHEMA)
+    plan = live_speeds(trips, trips)._jdf.queryExecution().optimizedPlan().toString()
+    above = plan.split("Join LeftOuter")[0]
+    assert "_known0#" in above and "_known#" not in above

@@ -38,8 +38,8 @@ def live_speeds(trips: DataFrame, ended: DataFrame, minutes: int = 60) -> DataFr
     into pieces as long as the window; a trip counts from its dropoff in one
     piece and until it is too old in the next, so running sums stay within a
     place and a piece. All places asked for at a pickup time come back as one
-    row, so ``trips`` is joined once on the time. A row's own id is taken out
-    by a second join, which only finds repeated ids and dropoffs before the pickup.
+    row, so ``trips`` is joined once on the time. Each trip keeps only its own
+    three places of that row. A row's own id is taken out by a second join, which only finds repeated ids and dropoffs before the pickup.
     """
     span = minutes * 60 * 1_000_000
     speed = F.col("avg_speed_h")
@@ -67,15 +67,19 @@ def live_speeds(trips: DataFrame, ended: DataFrame, minutes: int = 60) -> DataFr
     own = own.select("id", "_t", "speed", F.explode("places").alias("place")).where("place is not null").groupBy("id", "_t", "place").agg(*totals)
     own = _by_place(own, "id", "_t").withColumnRenamed("found", "_own")
 
+    def at_place(found: str, place: int) -> Column:
+        return F.try_element_at(found, F.get(_places(), F.lit(place)))
+
     def others(place: int, part: str) -> Column:
-        found = [F.coalesce(F.try_element_at(m, F.get(_places(), F.lit(place)))[part], F.lit(0)) for m in ("_known", "_own")]
+        found = [F.coalesce(x[part], F.lit(0)) for x in (F.col(f"_known{place}"), at_place("_own", place))]
         return found[0] - found[1]
 
     def mean(place: int) -> Column:
         n = others(place, "n")
         return F.when(n > 0, others(place, "s").cast("double") / n)
 
-    return keyed.join(known, "_t", "left").join(own, ["id", "_t"], "left").withColumns({
+    known_here = keyed.join(known, "_t", "left").withColumns({f"_known{i}": at_place("_known", i) for i in range(3)}).drop("_known")
+    return known_here.join(own, ["id", "_t"], "left").withColumns({
         "n_finished": others(0, "n").cast("bigint"), "speed_finished": mean(0),
         "pickup_cluster_speed": mean(1), "dropoff_cluster_speed": mean(2),
-    }).drop("_t", "_known", "_own")
+    }).drop("_t", "_known0", "_known1", "_known2", "_own")
