@@ -8,6 +8,7 @@ from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import functions as F
 
 from tripcast.operators import model as booster
+from tripcast.operators.trees import deal_nodes
 
 NAMES = ["a", "b", "c", "d", "e", "f"]
 SMALL = booster.BoosterParams(eta=0.5, max_depth=3, min_child_weight=5, subsample=1.0, colsample_bytree=0.5, reg_lambda=0.0,
@@ -75,3 +76,8 @@ def test_trees_do_not_depend_on_where_their_nodes_are_grown(rows, monkeypatch):
     spread = fit(rows, reg_lambda=1.0, rounds=3)
     assert [e for c in spread.curve for e in c] == pytest.approx([e for c in alone.curve for e in c], abs=1e-9)
     assert [t.numNodes for t in spread.model.trees] == [t.numNodes for t in alone.model.trees]
+
+
+def test_no_task_grows_most_of_the_rows():
+    task = deal_nodes({4: 50, 8: 40, 12: 30, 16: 20}, 2)
+    assert task[4] == task[16] != task[8] == task[12]
