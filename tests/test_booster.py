@@ -3,11 +3,13 @@
 import math
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import functions as F
 
 from tripcast.operators import model as booster
+from tripcast.operators import trees
 from tripcast.operators.trees import deal_nodes
 
 NAMES = ["a", "b", "c", "d", "e", "f"]
@@ -81,3 +83,13 @@ def test_trees_do_not_depend_on_where_their_nodes_are_grown(rows, monkeypatch):
 def test_no_task_grows_most_of_the_rows():
     task = deal_nodes({4: 50, 8: 40, 12: 30, 16: 20}, 2)
     assert task[4] == task[16] != task[8] == task[12]
+
+
+def test_only_the_smaller_of_two_children_is_summed(monkeypatch):
+    draw = np.random.default_rng(5)
+    bins = draw.integers(0, 32, (3, 30_000)).astype(np.uint8)
+    rest = bins[0] + 0.3 * bins[1] + draw.normal(size=30_000)
+    summed, bin_sums = [], trees.bin_sums
+    monkeypatch.setattr(trees, "bin_sums", lambda bins, rest, *more: summed.append(len(rest)) or bin_sums(bins, rest, *more))
+    trees.grow_below(1, bins, rest, 32, replace(SMALL, max_depth=6))
+    assert len(summed) == 6 and summed[0] == 30_000 and max(summed[1:]) <= 15_000
